@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -20,8 +21,10 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -51,8 +54,6 @@ def _close(a, b, rel=1e-6):
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
-        return str(a)[:10] == str(b)[:10] if len(str(a)) <= 10 or len(str(b)) <= 10 else a == b
     return a == b
 
 
