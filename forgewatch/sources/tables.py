@@ -37,6 +37,21 @@ class Tables:
             self._frames[name] = reader.parquet(f"{self.path}/{name}.parquet")
         return self._frames[name]
 
+    def check_schema(self, name: str) -> None:
+        """Fail if the landed file's columns or types differ from the declared schema."""
+        if self.path is None or name not in SCHEMAS:
+            return
+        found = self.spark.read.parquet(f"{self.path}/{name}.parquet").schema
+        declared = self.read(name).schema
+        have = {f.name: f.dataType.simpleString() for f in found.fields}
+        want = {f.name: f.dataType.simpleString() for f in declared.fields}
+        if have != want:
+            missing = sorted(set(want) - set(have))
+            extra = sorted(set(have) - set(want))
+            changed = sorted(k for k in set(want) & set(have) if want[k] != have[k])
+            raise ValueError(f"schema of {name} differs from its declaration: missing {missing}, "
+                             f"unexpected {extra}, changed types {changed}")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
