@@ -49,7 +49,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     or the context's checkpoint dir). There is no fallback to a local
     temporary folder: callers on a cluster must configure a shared one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

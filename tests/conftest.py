@@ -19,14 +19,15 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run on one machine, so a local checkpoint folder stands in for the
+    # shared one a cluster configures.
     session = get_session(
         master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
+              "spark.checkpoint.dir": tempfile.mkdtemp(prefix="forgewatch-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run on one machine; a cluster sets a shared spark.checkpoint.dir itself.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="forgewatch-ckpt-"))
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forgewatch-ckpt-"))
     yield session
 
 
