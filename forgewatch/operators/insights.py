@@ -102,6 +102,9 @@ def isolation_scores(values: np.ndarray, trees: int = 100, sample: int = 256, se
 
 def _grow(pts: np.ndarray, d: int, limit: int, rng, splits: list, leaves: list) -> None:
     """In-order growth: leaf depths left to right, with the split between each pair of leaves."""
+    if len(pts) == 0:
+        leaves.append(float(d))
+        return
     lo, hi = pts[0], pts[-1]
     if d >= limit or len(pts) <= 1 or lo == hi:
         leaves.append(d + _avg_path(len(pts)))
