@@ -72,15 +72,22 @@ def current_messages(t: Tables, columns: Sequence[str] | None = None) -> DataFra
 
 
 def distinct_commits(t: Tables, columns: Sequence[str]) -> DataFrame:
-    """Commit file rows distinct by cmt_id, narrowed to ``columns`` first."""
+    """Commit file rows distinct by cmt_id, narrowed to ``columns`` first.
+
+    Rows equal in cmt_id are exact copies, so ``distinct`` over the narrowed
+    columns (a hash aggregate keyed by the row, deduplicated map-side) keeps
+    exactly one row per cmt_id.
+    """
     cols = list(dict.fromkeys(["cmt_id", *columns]))
-    return t.commits.select(*cols).dropDuplicates(["cmt_id"])
+    return t.commits.select(*cols).distinct()
 
 
 def distinct_events(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
+    """Event rows distinct by event_id (rows equal in event_id are exact copies)."""
     df = t.issue_events
     if columns is not None:
         df = df.select(*dict.fromkeys(["event_id", *columns]))
+        return df.distinct()
     return df.dropDuplicates(["event_id"])
 
 

@@ -363,8 +363,8 @@ REPO_CHILDREN = ("commits", "issues", "pull_requests", "issue_events", "messages
                  "releases")
 
 
-def landing_orphans(t, name: str) -> DataFrame | None:
-    """Rows of ``name`` pointing to a missing parent, or None for tables without parents."""
+def landing_orphans(t, name: str) -> DataFrame:
+    """``name`` with a boolean ``_orphan``: the row points to a missing parent."""
     df = t.read(name)
     flags = []
     if name in REPO_CHILDREN:
@@ -376,36 +376,49 @@ def landing_orphans(t, name: str) -> DataFrame | None:
         df = df.join(iids, df["issue_id"] == iids["_iid"], "left").join(pids, df["pull_request_id"] == pids["_pid"], "left")
         flags.append(F.col("issue_id").isNotNull() & F.col("_iid").isNull())
         flags.append(F.col("pull_request_id").isNotNull() & F.col("_pid").isNull())
-    if not flags:
-        return None
-    bad = flags[0]
-    for f in flags[1:]:
+    bad = F.lit(False)
+    for f in flags:
         bad = bad | f
-    return df.filter(bad).drop("_rid", "_iid", "_pid")
+    return df.withColumn("_orphan", bad).drop("_rid", "_iid", "_pid")
 
 
 def landing_quality_report(source, path=None, tables: Sequence[str] = TABLE_NAMES) -> DataFrame:
     """Per landed table: rows read, exact repeats and rows pointing to a missing parent.
 
     Each table's file schema is checked against its declared schema first, so a
-    file whose columns drift fails here rather than downstream.
+    file whose columns drift fails here rather than downstream. Rows are first
+    grouped as whole rows (copies counted once, with their multiplicity), which
+    gives all three numbers in one aggregation per table.
     """
     t = as_tables(source, path)
     parts = []
     for name in tables:
         t.check_schema(name)
-        df = t.read(name)
-        key = F.lit(name).alias("table_name")
-        rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-        orphans = landing_orphans(t, name)
-        o = orphans.groupBy(key).agg(F.count(F.lit(1)).alias("orphan_rows")) if orphans is not None else None
-        part = rows.join(distinct_rows, "table_name", "left")
-        part = part.join(o, "table_name", "left") if o is not None else part.withColumn("orphan_rows", F.lit(0))
-        parts.append(part.select(
-            "table_name", "rows", (F.col("rows") - F.coalesce("distinct_rows", F.lit(0))).alias("repeated_rows"),
-            F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows")))
+        flagged = landing_orphans(t, name)
+        copies = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(copies.agg(
+            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct"),
+            F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).alias("orphan_rows"))
+            .select(F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                    (F.coalesce("rows", F.lit(0)) - F.col("_distinct")).cast("long").alias("repeated_rows"),
+                    F.col("orphan_rows").cast("long")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarantine_orphans(source, path=None, out_dir: str | None = None,
+                       tables: Sequence[str] = TABLE_NAMES) -> dict[str, str]:
+    """Write the rows of each table that point to a missing parent under ``out_dir/<table>``."""
+    from forgewatch.session import scratch_dir
+    t = as_tables(source, path)
+    out_dir = out_dir or scratch_dir(t.spark, "quarantine")
+    written = {}
+    for name in tables:
+        if name not in REPO_CHILDREN:
+            continue
+        target = f"{out_dir.rstrip('/')}/{name}"
+        landing_orphans(t, name).filter(F.col("_orphan")).drop("_orphan").write.mode("overwrite").parquet(target)
+        written[name] = target
+    return written
