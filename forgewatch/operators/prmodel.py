@@ -94,17 +94,25 @@ def _assemble(df: DataFrame) -> DataFrame:
         filled.select(*[F.col(c).cast("double").alias(c) if c in FEATURES else F.col(c) for c in filled.columns]))
 
 
-def train_merge_model(source, path=None, as_of=DEFAULT_AS_OF, seed=7, max_iter=40):
-    """Gradient-boosted trees trained on closed pull requests; label is merged."""
+def merge_training_set(source, path=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Features of closed pull requests (age to close) with label 1.0 when merged."""
     t = as_tables(source, path)
-    closed = _assemble(_features(t, as_of, open_only=False))
-    return GBTClassifier(maxIter=max_iter, maxDepth=4, seed=seed).fit(closed)
+    return _features(t, as_of, open_only=False)
+
+
+def fit_merge_model(training: DataFrame, seed=7, max_iter=40):
+    """Gradient-boosted trees on a feature table with ``label``."""
+    return GBTClassifier(maxIter=max_iter, maxDepth=4, seed=seed).fit(_assemble(training))
+
+
+def score_merge(model, features: DataFrame) -> DataFrame:
+    """Merge probability for each row of a feature table."""
+    return model.transform(_assemble(features)).select(
+        "pull_request_id", "repo_id", vector_to_array("probability")[1].alias("merge_probability"))
 
 
 def pr_merge_probability(source, path=None, as_of=DEFAULT_AS_OF, seed=7) -> DataFrame:
-    """Merge probability of each open pull request under 200 days old."""
+    """Merge probability of each open pull request under 200 days old, from a model trained on closed ones."""
     t = as_tables(source, path)
-    model = train_merge_model(t, None, as_of, seed)
-    open_prs = _assemble(_features(t, as_of, open_only=True))
-    return model.transform(open_prs).select(
-        "pull_request_id", "repo_id", vector_to_array("probability")[1].alias("merge_probability"))
+    model = fit_merge_model(merge_training_set(t, None, as_of), seed)
+    return score_merge(model, _features(t, as_of, open_only=True))
