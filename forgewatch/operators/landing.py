@@ -16,8 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgewatch.functions.current import (current_issues, current_messages, current_pull_requests,
-                                          latest_per_key, lower_trim)
+from forgewatch.functions.current import current_issues, current_messages, current_pull_requests, lower_trim
 from forgewatch.functions.time import DEFAULT_AS_OF, to_ts_lit
 from forgewatch.sources.schemas import TABLE_NAMES
 from forgewatch.sources.tables import as_tables

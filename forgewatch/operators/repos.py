@@ -8,13 +8,12 @@ rows, so a very large repository is not sorted in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import (current_issues, current_pull_requests, distinct_commits,
                                           latest_snapshot)
-from forgewatch.functions.time import (DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, days_between, in_range,
-                                       to_date_lit)
+from forgewatch.functions.time import DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, in_range
 from forgewatch.sources.tables import as_tables
 
 SCAN_WINDOW_SECONDS = 300
@@ -141,11 +140,13 @@ def license_count(source, path=None) -> DataFrame:
     """Distinct licences per repo's latest scan, and whether some file has none in every row."""
     t = as_tables(source, path)
     s = latest_scan(t.repo_files.select("repo_id", "file_path", "licenses", "data_collection_date"))
-    per_file = s.groupBy("repo_id", "file_path").agg(
-        F.max(F.size("licenses")).alias("n"), F.flatten(F.collect_set("licenses")).alias("ids"))
-    return per_file.groupBy("repo_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("ids")))).cast("long").alias("number_of_license"),
-        F.bool_or(F.col("n") == 0).alias("file_without_licenses"))
+    bare = (s.groupBy("repo_id", "file_path").agg(F.max(F.size("licenses")).alias("n"))
+            .groupBy("repo_id").agg(F.bool_or(F.col("n") == 0).alias("file_without_licenses")))
+    ids = (s.select("repo_id", F.explode("licenses").alias("license_id"))
+           .groupBy("repo_id").agg(F.countDistinct("license_id").alias("number_of_license")))
+    return bare.join(ids, "repo_id", "left").select(
+        "repo_id", F.coalesce("number_of_license", F.lit(0)).cast("long").alias("number_of_license"),
+        "file_without_licenses")
 
 
 LICENSE_COUNT_SQL = _LATEST_SCAN_CTE + """
@@ -364,8 +365,8 @@ def release_listing(source, path=None) -> DataFrame:
     tag = r.filter(F.col("tag_only")).select(
         "repo_id", F.lit("tag").alias("kind"), "release_id", "release_name", "release_tag_name",
         F.col("release_created_at").alias("date"))
-    w = Window.partitionBy("repo_id", "kind").orderBy(F.col("date").desc(), F.col("release_id").asc())
-    return rel.unionByName(tag).withColumn("rank", F.row_number().over(w).cast("long"))
+    from forgewatch.functions.ranking import number_within
+    return number_within(rel.unionByName(tag), ["repo_id", "kind"], [("date", False), ("release_id", True)])
 
 
 RELEASE_LISTING_SQL = """

@@ -54,3 +54,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder when one is configured.
+
+    Jobs that reuse an expensive intermediate many times (model refits) cut its
+    lineage so a lost executor does not trigger recomputation from the sources.
+    Without a configured folder the frame is cached instead (memory and disk).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
