@@ -118,11 +118,15 @@ FROM m WHERE CAST(msg_timestamp AS DATE) BETWEEN DATE '1970-01-01' AND DATE '202
 """
 
 
-def _latest_event_per_pr(t, action: str) -> DataFrame:
+def _latest_pr_events(t, actions=("merged", "closed")) -> DataFrame:
+    """Per pull request, the actor and time of the latest event of each action, in one aggregation."""
     ev = distinct_events(t, ["pull_request_id", "action", "cntrb_id", "created_at"]).filter(
-        F.col("pull_request_id").isNotNull() & (lower_trim("action") == action))
-    return ev.groupBy("pull_request_id").agg(
-        F.max_by(F.struct("cntrb_id", "created_at"), F.struct("created_at", "event_id")).alias("e"))
+        F.col("pull_request_id").isNotNull()).withColumn("action", lower_trim("action")).filter(
+        F.col("action").isin(*actions))
+    order = F.struct("created_at", "event_id")
+    return ev.groupBy("pull_request_id").agg(*[
+        F.max_by(F.struct("cntrb_id", "created_at"), F.when(F.col("action") == a, order)).alias(a)
+        for a in actions])
 
 
 def action_log(t, kinds=None) -> DataFrame:
@@ -154,14 +158,13 @@ def action_log(t, kinds=None) -> DataFrame:
     arms["pull_request_open"] = pr.select(F.col("pr_contributor_id").alias("cntrb_id"), "repo_id",
                                           F.lit("pull_request_open").alias("action"), ref,
                                           F.col("pr_created_at").alias("created_at"))
-    merged = _latest_event_per_pr(t, "merged")
-    arms["pull_request_merged"] = pr.join(merged, "pull_request_id").select(
-        F.col("e.cntrb_id").alias("cntrb_id"), "repo_id", F.lit("pull_request_merged").alias("action"), ref,
-        F.col("e.created_at").alias("created_at"))
-    closed = _latest_event_per_pr(t, "closed")
-    arms["pull_request_closed"] = pr.filter(F.col("pr_merged_at").isNull()).join(closed, "pull_request_id").select(
-        F.col("e.cntrb_id").alias("cntrb_id"), "repo_id", F.lit("pull_request_closed").alias("action"), ref,
-        F.col("e.created_at").alias("created_at"))
+    latest = pr.join(_latest_pr_events(t), "pull_request_id")
+    arms["pull_request_merged"] = latest.filter(F.col("merged").isNotNull()).select(
+        F.col("merged.cntrb_id").alias("cntrb_id"), "repo_id", F.lit("pull_request_merged").alias("action"), ref,
+        F.col("merged.created_at").alias("created_at"))
+    arms["pull_request_closed"] = latest.filter(F.col("pr_merged_at").isNull() & F.col("closed").isNotNull()).select(
+        F.col("closed.cntrb_id").alias("cntrb_id"), "repo_id", F.lit("pull_request_closed").alias("action"), ref,
+        F.col("closed.created_at").alias("created_at"))
     rv = (pr.select("pull_request_id", "repo_id", F.explode("reviews").alias("r"))
           .filter(F.col("r.pr_review_id").isNotNull()).dropDuplicates(["pull_request_id", "r"]))
     arms["review"] = rv.select(
