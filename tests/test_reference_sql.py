@@ -7,6 +7,7 @@ run in DuckDB over the same landed tables.
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -33,3 +34,12 @@ def _pairs():
 @pytest.mark.parametrize("fn,sql", _pairs())
 def test_matches_reference_sql(spark, sf_small, fn, sql):
     assert_same(fn(spark, sf_small), sql, sf_small)
+
+
+@pytest.mark.parametrize("fn,sql", _pairs())
+def test_matches_reference_sql_on_odd_rows(spark, fn, sql):
+    """The same comparison on tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables")
+    assert_same(fn(spark, folder), sql, folder)
