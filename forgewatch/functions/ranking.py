@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
@@ -30,11 +30,13 @@ def _sort(order: Order):
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str = "rank",
-                  method: str = "row_number", slice_unit: str = "day") -> DataFrame:
+                  method: str = "row_number", slice_unit: str = "day", slice_by: Column | None = None) -> DataFrame:
     """Add ``name``: the ``row_number`` or ``rank`` of each row within ``keys`` by ``order``.
 
-    The first order column must be a timestamp or date (the slicing column);
-    ``rank`` may only order by that column.
+    Rows are sliced by ``slice_by``, which must never decrease along the first
+    order column (for a string, a prefix of it); by default the first order
+    column is a timestamp or date truncated to ``slice_unit``. ``rank`` may
+    only order by the first order column.
     """
     if method not in ("row_number", "rank"):
         raise ValueError("method must be 'row_number' or 'rank'")
@@ -42,7 +44,8 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str =
     if method == "rank" and len(order) != 1:
         raise ValueError("rank orders by the slicing column only")
     keys = list(keys)
-    sliced = df.withColumn("_slice", F.date_trunc(slice_unit, F.col(lead).cast("timestamp")))
+    slice_col = slice_by if slice_by is not None else F.date_trunc(slice_unit, F.col(lead).cast("timestamp"))
+    sliced = df.withColumn("_slice", slice_col)
     counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     slice_order = F.col("_slice").asc_nulls_first() if lead_asc else F.col("_slice").desc_nulls_last()
     before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -50,6 +53,11 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str =
     local_w = Window.partitionBy(*keys, "_slice").orderBy(*_sort(order))
     local = F.row_number().over(local_w) if method == "row_number" else F.rank().over(local_w)
     numbered = sliced.withColumn("_local", local)
-    return (numbered.join(offsets, [*keys, "_slice"])
+    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [*keys, "_slice"]], "_offset")
+    cond = None
+    for c in [*keys, "_slice"]:
+        eq = numbered[c].eqNullSafe(offsets[f"_o_{c}"])
+        cond = eq if cond is None else cond & eq
+    return (numbered.join(offsets, cond)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_slice", "_offset", "_local"))
+            .drop("_slice", "_offset", "_local", *[f"_o_{c}" for c in [*keys, "_slice"]]))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import distinct_commits
+from forgewatch.functions.ranking import number_within
 from forgewatch.functions.time import (DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, bucket, check_period,
                                        in_range, monday, to_date_lit, to_ts_lit, year_bounds)
 from forgewatch.operators.identity import affiliation_columns
@@ -109,7 +110,14 @@ SELECT repo_group_id, rank, repo_id, net FROM k WHERE rank <= 10
 
 
 def top_committers(source, path=None, year=2025, threshold=0.8) -> DataFrame:
-    """Shortest list of author emails reaching ``threshold`` of a repo's commits in a year, plus the rest."""
+    """Shortest list of author emails reaching ``threshold`` of a repo's commits in a year, plus the rest.
+
+    Emails are ordered by commits descending, then email. Instead of one window
+    over every email of a repository, emails are grouped by their commit count:
+    a repository has few distinct counts, so running sums over those groups give
+    how many emails of each group are kept, and only emails of a partly kept
+    group are numbered (by email, in prefix slices).
+    """
     if not 0 <= threshold <= 1:
         raise ValueError("threshold must be in [0, 1]")
     t = as_tables(source, path)
@@ -118,19 +126,27 @@ def top_committers(source, path=None, year=2025, threshold=0.8) -> DataFrame:
         F.col("cmt_committer_date").between(to_date_lit(lo), to_date_lit(hi)))
     per = c.groupBy("repo_id", F.col("cmt_author_email").alias("email")).agg(
         F.countDistinct("cmt_commit_hash").alias("commits"))
-    order = Window.partitionBy("repo_id").orderBy(F.col("commits").desc(), F.col("email").asc())
+    values = per.groupBy("repo_id", "commits").agg(F.count(F.lit(1)).alias("n"))
+    higher = Window.partitionBy("repo_id").orderBy(F.col("commits").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     whole = Window.partitionBy("repo_id")
-    ranked = per.select(
-        "*", F.row_number().over(order).cast("int").alias("rank"),
-        F.sum("commits").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
-        F.sum("commits").over(whole).alias("total"))
+    values = values.select(
+        "repo_id", "commits", "n",
+        F.coalesce(F.sum(F.col("n") * F.col("commits")).over(higher), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("emails_before"),
+        F.sum(F.col("n") * F.col("commits")).over(whole).alias("total"))
     target = F.bround(F.lit(float(threshold)) * F.col("total"), 0)
-    kept = ranked.filter((F.col("rank") == 1) | ((F.col("running") - F.col("commits")) < target))
-    top = kept.select("repo_id", "rank", "email", "commits")
-    rest = kept.groupBy("repo_id").agg((F.first("total") - F.sum("commits")).alias("commits")).select(
-        "repo_id", F.lit(None).cast("int").alias("rank"), F.lit("other_contributors").alias("email"),
-        F.col("commits").cast("long"))
-    return top.unionByName(rest)
+    keep = F.least(F.col("n"), F.greatest(F.lit(0), F.ceil((target - F.col("before")) / F.col("commits"))))
+    first_group = F.col("emails_before") == 0
+    values = values.withColumn("keep", F.when(first_group, F.greatest(keep, F.lit(1))).otherwise(keep))
+    cand = per.join(values.filter(F.col("keep") > 0), ["repo_id", "commits"])
+    numbered = number_within(cand, ["repo_id", "commits"], [("email", True)], name="pos",
+                             slice_by=F.substring("email", 1, 2))
+    top = numbered.filter(F.col("pos") <= F.col("keep")).select(
+        "repo_id", (F.col("emails_before") + F.col("pos")).cast("int").alias("rank"), "email", "commits", "total")
+    rest = top.groupBy("repo_id").agg((F.first("total") - F.sum("commits")).cast("long").alias("commits")).select(
+        "repo_id", F.lit(None).cast("int").alias("rank"), F.lit("other_contributors").alias("email"), "commits")
+    return top.drop("total").unionByName(rest)
 
 
 TOP_COMMITTERS_SQL = """

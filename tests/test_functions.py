@@ -48,6 +48,11 @@ def test_latest_per_key_keeps_newest(spark):
     assert got == [(1, "new"), (2, "only")]
 
 
+def _rows(df):
+    """Collected rows in a stable order that tolerates nulls."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 def _hot_key_rows(spark):
     # One key with most rows over many days, ties in time, plus small keys.
     rows = []
@@ -56,6 +61,7 @@ def _hot_key_rows(spark):
     for i in range(20):
         rows.append((f"k{i % 4}", ts("2020-03-01 00:00:00") + dt.timedelta(days=i % 5), "a0", f"r{i:04d}"))
     rows.append(("solo", ts("2020-05-05 05:05:05"), "a1", "r9999"))
+    rows.append((None, ts("2020-05-05 05:05:05"), "a1", "r9998"))   # a null key is a group of its own
     return spark.createDataFrame(rows, "k string, t timestamp, a string, r string")
 
 
@@ -65,11 +71,11 @@ def test_number_within_matches_row_number(spark):
     got = number_within(df, ["k"], order, name="n")
     w = Window.partitionBy("k").orderBy(F.col("t").desc(), F.col("a"), F.col("r"))
     want = df.withColumn("n", F.row_number().over(w).cast("long"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    assert _rows(got) == _rows(want.select(*got.columns))
 
 
 def test_number_within_matches_rank_with_ties(spark):
     df = _hot_key_rows(spark)
     got = number_within(df, ["k"], [("t", True)], name="n", method="rank")
     want = df.withColumn("n", F.rank().over(Window.partitionBy("k").orderBy("t")).cast("long"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    assert _rows(got) == _rows(want.select(*got.columns))
