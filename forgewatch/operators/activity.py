@@ -310,3 +310,70 @@ FROM sp LEFT JOIN io USING (repo_id, m) LEFT JOIN ic USING (repo_id, m) LEFT JOI
   LEFT JOIN pm USING (repo_id, m) LEFT JOIN cc USING (repo_id, m) LEFT JOIN ms USING (repo_id, m)
   LEFT JOIN w USING (repo_id, m)
 """
+
+
+_ACTION_LOG_CTE = """
+WITH iss AS (SELECT * FROM issues
+  QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY data_collection_date DESC) = 1),
+i AS (SELECT * FROM iss WHERE pull_request IS NULL),
+ev AS (SELECT DISTINCT ON (event_id) * FROM issue_events),
+closers AS (SELECT issue_id, cntrb_id AS closer FROM ev WHERE lower(trim(action)) = 'closed' AND issue_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY created_at DESC, event_id DESC) = 1),
+m AS (SELECT * FROM messages
+  QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY data_collection_date DESC) = 1),
+pr AS (SELECT * FROM pull_requests
+  QUALIFY row_number() OVER (PARTITION BY pull_request_id ORDER BY data_collection_date DESC) = 1),
+pe AS (SELECT pull_request_id, lower(trim(action)) AS a, cntrb_id, created_at, event_id FROM ev
+       WHERE pull_request_id IS NOT NULL),
+lm AS (SELECT * FROM pe WHERE a = 'merged'
+  QUALIFY row_number() OVER (PARTITION BY pull_request_id ORDER BY created_at DESC, event_id DESC) = 1),
+lc AS (SELECT * FROM pe WHERE a = 'closed'
+  QUALIFY row_number() OVER (PARTITION BY pull_request_id ORDER BY created_at DESC, event_id DESC) = 1),
+rv AS (SELECT DISTINCT pull_request_id, repo_id, unnest(reviews) AS r FROM pr),
+log AS (
+  SELECT cmt_ght_author_id AS cntrb_id, repo_id, 'commit' AS action, cmt_commit_hash AS ref,
+         min(cmt_author_timestamp) AS created_at FROM commits WHERE cmt_ght_author_id IS NOT NULL GROUP BY 1, 2, 3, 4
+  UNION ALL SELECT reporter_id, repo_id, 'issue_opened', CAST(issue_id AS VARCHAR), created_at FROM i
+  UNION ALL SELECT closers.closer, i.repo_id, 'issue_closed', CAST(i.issue_id AS VARCHAR), i.closed_at
+            FROM i JOIN closers USING (issue_id)
+  UNION ALL SELECT cntrb_id, repo_id, 'issue_comment', CAST(issue_id AS VARCHAR), msg_timestamp FROM m
+            WHERE issue_id IS NOT NULL
+  UNION ALL SELECT cntrb_id, repo_id, 'pull_request_comment', CAST(pull_request_id AS VARCHAR), msg_timestamp FROM m
+            WHERE issue_id IS NULL AND pull_request_id IS NOT NULL
+  UNION ALL SELECT pr_contributor_id, repo_id, 'pull_request_open', CAST(pull_request_id AS VARCHAR), pr_created_at FROM pr
+  UNION ALL SELECT lm.cntrb_id, pr.repo_id, 'pull_request_merged', CAST(pr.pull_request_id AS VARCHAR), lm.created_at
+            FROM pr JOIN lm USING (pull_request_id)
+  UNION ALL SELECT lc.cntrb_id, pr.repo_id, 'pull_request_closed', CAST(pr.pull_request_id AS VARCHAR), lc.created_at
+            FROM pr JOIN lc USING (pull_request_id) WHERE pr.pr_merged_at IS NULL
+  UNION ALL SELECT r.cntrb_id, repo_id, 'pull_request_review_' || upper(r.state), CAST(pull_request_id AS VARCHAR),
+            r.submitted_at FROM rv WHERE r.pr_review_id IS NOT NULL),
+a AS (SELECT * FROM log WHERE cntrb_id IS NOT NULL AND created_at IS NOT NULL),
+ident AS (SELECT cntrb_id, lower(trim(arg_max(cntrb_canonical, data_collection_date))) AS canon
+          FROM contributors GROUP BY cntrb_id),
+ia AS (SELECT coalesce(ident.canon, a.cntrb_id) AS identity, repo_id, action, ref, created_at
+       FROM a LEFT JOIN ident USING (cntrb_id) WHERE action NOT IN ('issue_closed', 'pull_request_closed'))
+"""
+
+CONTRIBUTOR_ACTIONS_SQL = _ACTION_LOG_CTE + """
+SELECT cntrb_id, repo_id, action, ref, CAST(created_at AS TIMESTAMP) AS created_at,
+  row_number() OVER (PARTITION BY cntrb_id, repo_id ORDER BY created_at DESC, action, ref) AS rank
+FROM a
+"""
+
+CONTRIBUTOR_RECENT_ACTIONS_SQL = _ACTION_LOG_CTE + """
+SELECT cntrb_id, repo_id, action, ref, CAST(created_at AS TIMESTAMP) AS created_at,
+  row_number() OVER (PARTITION BY cntrb_id, repo_id ORDER BY created_at DESC, action, ref) AS rank
+FROM a WHERE created_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+"""
+
+NEW_CONTRIBUTOR_ACTIONS_SQL = _ACTION_LOG_CTE + """
+SELECT identity, repo_id, action, ref, CAST(created_at AS TIMESTAMP) AS created_at, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY identity, repo_id ORDER BY created_at DESC, action, ref) AS rank FROM ia)
+WHERE rank <= 7
+"""
+
+CONTRIBUTOR_FIRST_ACTIONS_SQL = _ACTION_LOG_CTE + """
+SELECT identity, repo_id, action, ref, CAST(created_at AS TIMESTAMP) AS created_at,
+  rank() OVER (PARTITION BY identity ORDER BY created_at) AS rank
+FROM ia
+"""

@@ -16,7 +16,7 @@ from forgewatch.functions.current import distinct_commits
 from forgewatch.functions.ranking import number_within
 from forgewatch.functions.time import (DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, bucket, check_period,
                                        in_range, monday, to_date_lit, to_ts_lit, year_bounds)
-from forgewatch.operators.identity import affiliation_columns
+from forgewatch.operators.identity import _AFFILIATION_CTE, affiliation_columns
 from forgewatch.sources.tables import as_tables
 
 
@@ -301,3 +301,11 @@ def lines_changed_by_author(source, path=None) -> DataFrame:
                      monday("cmt_author_date").alias("week_start")).agg(
         F.sum("cmt_added").cast("long").alias("additions"), F.sum("cmt_removed").cast("long").alias("deletions"),
         F.sum("cmt_whitespace").cast("long").alias("whitespace"))
+
+
+LINES_CHANGED_BY_AUTHOR_SQL = _AFFILIATION_CTE + """
+SELECT c.repo_id, c.cmt_author_email AS email, aff.author_aff AS affiliation,
+  CAST(date_trunc('week', c.cmt_author_date) AS DATE) AS week_start, CAST(sum(cmt_added) AS BIGINT) AS additions,
+  CAST(sum(cmt_removed) AS BIGINT) AS deletions, CAST(sum(cmt_whitespace) AS BIGINT) AS whitespace
+FROM c JOIN aff USING (cmt_id) GROUP BY ALL
+"""

@@ -60,6 +60,34 @@ def daily_metric_matrix(source, path=None, as_of=DEFAULT_AS_OF, training_days=10
         "repo_id", "day", *[F.coalesce(F.col(m), zero).alias(m) for m in METRICS])
 
 
+DAILY_METRIC_MATRIX_SQL = """
+WITH iss AS (SELECT * FROM issues
+  QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY data_collection_date DESC) = 1),
+i AS (SELECT * FROM iss WHERE pull_request IS NULL),
+c AS (SELECT DISTINCT ON (cmt_id) * FROM commits),
+pr AS (SELECT * FROM pull_requests
+  QUALIFY row_number() OVER (PARTITION BY pull_request_id ORDER BY data_collection_date DESC) = 1),
+fa AS (SELECT x, repo_id, min(ts) AS first FROM (
+         SELECT reporter_id AS x, repo_id, created_at AS ts FROM i
+         UNION ALL SELECT cntrb_id, repo_id, closed_at FROM i
+         UNION ALL SELECT cmt_ght_author_id, repo_id, cmt_author_timestamp FROM c)
+       WHERE x IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+sp AS (SELECT repo_id, CAST(unnest(generate_series(DATE '2026-07-01' - INTERVAL 1000 DAY,
+                                                   DATE '2026-07-01' - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+       FROM repos),
+ni AS (SELECT repo_id, CAST(created_at AS DATE) AS day, count(*) AS n FROM i GROUP BY ALL),
+nc AS (SELECT repo_id, cmt_committer_date AS day, count(DISTINCT cmt_commit_hash) AS n, sum(cmt_added) AS l
+       FROM c GROUP BY ALL),
+np AS (SELECT repo_id, CAST(pr_created_at AS DATE) AS day, count(*) AS n FROM pr GROUP BY ALL),
+nn AS (SELECT repo_id, CAST(first AS DATE) AS day, count(*) AS n FROM fa GROUP BY ALL)
+SELECT sp.repo_id, sp.day, coalesce(ni.n, 0) AS issues, coalesce(nc.n, 0) AS commits,
+  CAST(coalesce(nc.l, 0) AS BIGINT) AS lines_added, coalesce(np.n, 0) AS pull_requests,
+  coalesce(nn.n, 0) AS new_contributors
+FROM sp LEFT JOIN ni USING (repo_id, day) LEFT JOIN nc USING (repo_id, day) LEFT JOIN np USING (repo_id, day)
+  LEFT JOIN nn USING (repo_id, day)
+"""
+
+
 def metric_series(matrix: DataFrame) -> DataFrame:
     """Long form (repo_id, metric, day, value) of the daily matrix."""
     stack = ", ".join(f"'{m}', {m}" for m in METRICS)

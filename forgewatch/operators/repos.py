@@ -475,3 +475,27 @@ def normalize_releases(source, path=None) -> DataFrame:
     merged = out.filter(~F.col("tag_only")).unionByName(tags)
     from forgewatch.functions.current import latest_per_key
     return latest_per_key(merged, ["release_id"]).drop("data_collection_date")
+
+
+NORMALIZE_RELEASES_SQL = """
+WITH x AS (SELECT trim(release_id) AS release_id, repo_id,
+    CASE WHEN tag_only THEN NULL ELSE release_name END AS release_name,
+    CASE WHEN tag_only THEN 'tag_only' ELSE coalesce(release_description, '') END AS release_description,
+    CASE WHEN tag_only THEN
+           CASE WHEN release_author_name IS NULL AND release_author_email IS NULL THEN 'nobody'
+                ELSE coalesce(release_author_name, 'nobody') || '_' || coalesce(release_author_email, 'noemail') END
+         ELSE
+           CASE WHEN release_author_login IS NULL AND release_author_name IS NULL AND release_author_company IS NULL
+                THEN 'No Author Available.'
+                ELSE coalesce(release_author_name, 'nobody') || '_' || coalesce(release_author_company, 'nocompany') END
+    END AS release_author,
+    release_tag_name, release_created_at, release_published_at, release_is_draft, release_is_prerelease, tag_only,
+    data_collection_date
+  FROM releases),
+k AS (SELECT * FROM x WHERE NOT tag_only OR NOT EXISTS (
+        SELECT 1 FROM x y WHERE NOT y.tag_only AND y.repo_id = x.repo_id AND y.release_tag_name = x.release_tag_name))
+SELECT release_id, repo_id, release_name, release_description, release_author, release_tag_name,
+  CAST(release_created_at AS TIMESTAMP) AS release_created_at, CAST(release_published_at AS TIMESTAMP) AS release_published_at,
+  release_is_draft, release_is_prerelease, tag_only
+FROM k QUALIFY row_number() OVER (PARTITION BY release_id ORDER BY data_collection_date DESC) = 1
+"""

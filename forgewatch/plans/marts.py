@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forgewatch.functions.current import current_issues, distinct_commits
 from forgewatch.functions.time import monday, to_date_lit, year_bounds
-from forgewatch.operators.identity import affiliation_columns, canonical_email_columns
+from forgewatch.operators.identity import _AFFILIATION_CTE, affiliation_columns, canonical_email_columns
 from forgewatch.session import scratch_dir
 from forgewatch.sources.tables import Tables, as_tables
 
@@ -111,6 +111,16 @@ def affiliation_report(source, path=None, year=2025) -> DataFrame:
         F.countDistinct("cmt_author_email").alias("contributors"))
 
 
+AFFILIATION_REPORT_SQL = _AFFILIATION_CTE + """
+, al AS (SELECT alias_email, min(canonical_email) AS ce FROM contributor_aliases WHERE cntrb_active = 1 GROUP BY 1)
+SELECT aff.author_aff AS affiliation, rp.repo_group_id, CAST(sum(c.cmt_added) AS BIGINT) AS lines_added,
+  count(DISTINCT coalesce(al.ce, c.cmt_author_email)) AS contributors
+FROM c JOIN aff USING (cmt_id) JOIN repos rp USING (repo_id) LEFT JOIN al ON al.alias_email = c.cmt_author_email
+WHERE c.cmt_committer_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+GROUP BY ALL
+"""
+
+
 def repo_totals(source, path=None) -> DataFrame:
     """All-time pull requests, distinct commit hashes and current issues per repo, with its group."""
     t = as_tables(source, path)

@@ -14,13 +14,14 @@ import pytest
 
 import forgewatch.operators
 import forgewatch.plans
+import forgewatch.sources
 import forgewatch.streaming
 from tests.oracle import assert_same
 
 
 def _pairs():
     out = []
-    for pkg in (forgewatch.operators, forgewatch.plans, forgewatch.streaming):
+    for pkg in (forgewatch.operators, forgewatch.plans, forgewatch.streaming, forgewatch.sources):
         for info in pkgutil.iter_modules(pkg.__path__):
             mod = importlib.import_module(f"{pkg.__name__}.{info.name}")
             for attr in dir(mod):
