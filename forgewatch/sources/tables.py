@@ -9,6 +9,8 @@ folder through :func:`as_tables`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgewatch.session import ensure_utc
 from forgewatch.sources.schemas import SCHEMAS
@@ -16,18 +18,48 @@ from forgewatch.sources.schemas import SCHEMAS
 
 class Tables:
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, jdbc: dict | None = None):
         self.spark = spark
         self.path = path.rstrip("/") if path else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._jdbc = jdbc
         ensure_utc(spark)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict, repo_id_bounds: tuple[int, int],
+                  partitions: int = 64, schema: str | None = None) -> "Tables":
+        """Read the tables from a relational database instead of Parquet.
+
+        Tables with a ``repo_id`` column are read in ``partitions`` parallel
+        range queries over ``repo_id`` (between ``repo_id_bounds``), so no single
+        connection carries a whole table. Columns are cast to the declared types.
+        """
+        return cls(spark, None, None, jdbc={"url": url, "properties": dict(properties), "bounds": repo_id_bounds,
+                                            "partitions": partitions, "schema": schema})
+
+    def _read_jdbc(self, name: str) -> DataFrame:
+        j = self._jdbc
+        table = f"{j['schema']}.{name}" if j["schema"] else name
+        declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else None
+        has_repo = declared is not None and "repo_id" in declared.fieldNames()
+        if has_repo:
+            lo, hi = j["bounds"]
+            df = self.spark.read.jdbc(j["url"], table, column="repo_id", lowerBound=lo, upperBound=hi,
+                                      numPartitions=j["partitions"], properties=j["properties"])
+        else:
+            df = self.spark.read.jdbc(j["url"], table, properties=j["properties"])
+        if declared is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
     def read(self, name: str) -> DataFrame:
         """Read one landed table with its declared schema."""
+        if name not in self._frames and self._jdbc is not None:
+            self._frames[name] = self._read_jdbc(name)
         if name not in self._frames:
             if self.path is None:
                 raise KeyError(f"table {name!r} was not supplied")
@@ -60,7 +92,7 @@ class Tables:
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, merged)
+        return Tables(self.spark, self.path, merged, self._jdbc)
 
 
 def as_tables(source, path: str | None = None) -> Tables:
