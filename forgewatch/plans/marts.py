@@ -151,40 +151,50 @@ def _restrict(t: Tables, repo_ids) -> Tables:
 
 
 def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None) -> dict[str, str]:
-    """Write the derived tables under ``out_dir``, partitioned by repo group.
+    """Write the derived tables under ``out_dir``, each partitioned by repo group.
 
-    With ``repo_ids`` only the groups holding those repositories are recomputed
-    and their partitions replaced; other partitions are left as they are.
-    Returns the folder of each mart.
+    The commit rollups are written as six tables, ``commit_rollups/<level>_<grain>``
+    (repo and group level by week, month and year). With ``repo_ids`` only the
+    groups holding those repositories are recomputed and their partitions
+    replaced (dynamic partition overwrite); other partitions are left as they
+    are. Returns the folder of each table.
     """
     from forgewatch.operators.activity import contributor_actions
     from forgewatch.operators.commits import daily_commit_counts
     from forgewatch.operators.pulls import assignment_events, pr_response_times
+    from forgewatch.session import cut_lineage
     t = as_tables(source, path)
     spark = t.spark
     if out_dir is None:
         out_dir = scratch_dir(spark, "marts")
+    out_dir = out_dir.rstrip("/")
     scope = t if repo_ids is None else _restrict(t, repo_ids)
     groups = scope.repos.select("repo_id", "repo_group_id")
-    marts = {
-        "commit_rollups": commit_rollups(scope),
+    rollups = cut_lineage(commit_rollups(scope))
+    marts = {f"commit_rollups/{level}_{grain}": rollups.filter((F.col("level") == level) & (F.col("grain") == grain))
+             .drop("level", "grain") for level in ("repo", "group") for grain in GRAINS}
+    marts.update({
         "repo_totals": repo_totals(scope),
         "daily_commit_counts": daily_commit_counts(scope).join(groups, "repo_id"),
         "pr_response_times": pr_response_times(scope).join(groups, "repo_id"),
         "assignment_events": assignment_events(scope).join(groups, "repo_id"),
         "contributor_actions": contributor_actions(scope).join(groups, "repo_id"),
-    }
+    })
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     written = {}
-    for name, df in marts.items():
-        target = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").partitionBy("repo_group_id").parquet(target)
-        written[name] = target
+    try:
+        for name, df in marts.items():
+            target = f"{out_dir}/{name}"
+            df.write.mode("overwrite").partitionBy("repo_group_id").parquet(target)
+            written[name] = target
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return written
 
 
 def refresh_marts_report(source, path=None, out_dir: str | None = None, repo_ids=None) -> DataFrame:
-    """Refresh the marts and report the rows written per mart (read back from storage)."""
+    """Refresh the marts and report the rows written per table (read back from storage)."""
     t = as_tables(source, path)
     written = refresh_marts(t, None, out_dir, repo_ids)
     parts = [t.spark.read.parquet(p).groupBy(F.lit(n).alias("mart")).agg(F.count(F.lit(1)).alias("rows"))
