@@ -381,15 +381,19 @@ def landing_orphans(t, name: str) -> DataFrame:
     return df.withColumn("_orphan", bad).drop("_rid", "_iid", "_pid")
 
 
-def landing_quality_report(source, path=None, tables: Sequence[str] = TABLE_NAMES) -> DataFrame:
+def landing_quality_report(source, path=None, tables: Sequence[str] = TABLE_NAMES,
+                           quarantine_dir: str | None = None) -> DataFrame:
     """Per landed table: rows read, exact repeats and rows pointing to a missing parent.
 
     Each table's file schema is checked against its declared schema first, so a
     file whose columns drift fails here rather than downstream. Rows are first
     grouped as whole rows (copies counted once, with their multiplicity), which
-    gives all three numbers in one aggregation per table.
+    gives all three numbers in one aggregation per table. With
+    ``quarantine_dir`` the orphan rows are also written there, one folder per table.
     """
     t = as_tables(source, path)
+    if quarantine_dir is not None:
+        quarantine_orphans(t, None, quarantine_dir, tables)
     parts = []
     for name in tables:
         t.check_schema(name)
