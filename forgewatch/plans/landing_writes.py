@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forgewatch.functions.current import latest_per_key
 from forgewatch.operators import landing
 from forgewatch.plans.versioned import apply_batch
-from forgewatch.sources.tables import Tables
+from forgewatch.sources.tables import Tables, as_tables
 
 
 def upsert_contributors_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: str) -> DataFrame:
@@ -78,3 +78,59 @@ def land_messages_batch(spark: SparkSession, base: str, batch_id: str, source, p
         out[name].write.mode("overwrite").parquet(f"{base}/{name}")
     out["orphans"].write.mode("overwrite").parquet(f"{base}/set_aside")
     return {"orphan_count": spark.read.parquet(f"{base}/set_aside").count()}
+
+
+def write_commit_affiliations(source, path=None, out_dir: str | None = None) -> str:
+    """Write the commits table with author and committer affiliations assigned (every file row)."""
+    from forgewatch.operators.identity import assign_affiliations
+    from forgewatch.session import scratch_dir
+    t = as_tables(source, path)
+    out_dir = out_dir or scratch_dir(t.spark, "commits-affiliated")
+    aff = assign_affiliations(t)
+    commits = t.commits.drop("cmt_author_affiliation", "cmt_committer_affiliation")
+    commits.join(aff, "cmt_id", "left").select(*t.commits.columns).write.mode("overwrite").parquet(out_dir)
+    return out_dir
+
+
+def write_registered_repos(source, path=None, out_dir: str | None = None) -> dict[str, str]:
+    """Write the registered repos table and quarantine invalid URLs with the reason."""
+    from forgewatch.session import scratch_dir
+    from forgewatch.sources.repo_urls import invalid_repo_urls, register_repos
+    t = as_tables(source, path)
+    out_dir = (out_dir or scratch_dir(t.spark, "registered-repos")).rstrip("/")
+    register_repos(t).filter(F.col("is_valid")).write.mode("overwrite").parquet(f"{out_dir}/repos")
+    invalid_repo_urls(t).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return {"repos": f"{out_dir}/repos", "quarantine": f"{out_dir}/quarantine"}
+
+
+def write_releases(source, path=None, out_dir: str | None = None) -> str:
+    """Write the normalised releases table (bare tags only where no release has the tag)."""
+    from forgewatch.operators.repos import normalize_releases
+    from forgewatch.session import scratch_dir
+    t = as_tables(source, path)
+    out_dir = out_dir or scratch_dir(t.spark, "releases")
+    normalize_releases(t).write.mode("overwrite").parquet(out_dir)
+    return out_dir
+
+
+def run_incremental_issues(spark: SparkSession, landed: DataFrame, target: str, marks: str, run_id: str,
+                           run_at, overlap_days: int = 2) -> DataFrame:
+    """One incremental run: merge landed issue rows changed since each repo's stored high-water mark
+    minus ``overlap_days`` (all rows of a repo without a mark), then advance the marks.
+
+    Marks are a versioned table of ``(repo_id, mark)``; they advance only after the
+    merge into ``target`` has been written, so a failed run is simply rerun.
+    """
+    from forgewatch.functions.time import to_ts_lit
+    from forgewatch.plans.versioned import read_current
+    stored = read_current(spark, marks)
+    rows = landed.filter(F.col(landing.ORDER_COL) < to_ts_lit(run_at))
+    if stored is not None:
+        since = F.col("mark") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
+        rows = (rows.join(stored, "repo_id", "left")
+                .filter(F.col("mark").isNull() | (F.col("updated_at") >= since)).drop("mark"))
+    current = upsert_issues_batch(spark, target, rows, f"incremental-{run_id}")
+    new_marks = rows.groupBy("repo_id").agg(F.max(landing.ORDER_COL).alias("mark"))
+    apply_batch(spark, marks, new_marks, f"marks-{run_id}",
+                lambda r: r.groupBy("repo_id").agg(F.max("mark").alias("mark")))
+    return current

@@ -51,3 +51,28 @@ def test_quality_report_quarantines_orphans(spark, sf_small):
     report = {r.table_name: r for r in landing_quality_report(Tables(spark, sf_small), quarantine_dir=q).collect()}
     assert spark.read.parquet(f"{q}/issue_events").count() == report["issue_events"].orphan_rows
     assert spark.read.parquet(f"{q}/messages").count() == report["messages"].orphan_rows
+
+
+def test_incremental_runs_advance_marks_and_match_full_merge(spark, sf_small):
+    from forgewatch.operators.landing import upsert_issues
+    from forgewatch.plans.landing_writes import run_incremental_issues
+    t = Tables(spark, sf_small)
+    target, marks = scratch_dir(spark, "inc-issues"), scratch_dir(spark, "inc-marks")
+    for i, run_at in enumerate(["2020-01-01", "2024-01-01", "2027-01-01"]):
+        landed = t.issues.filter(F.col("data_collection_date") < F.lit(run_at).cast("timestamp"))
+        run_incremental_issues(spark, landed, target, marks, f"r{i}", run_at, overlap_days=100000)
+    want = sorted(map(str, upsert_issues(t).collect()))
+    got = sorted(map(str, read_current(spark, target).select(*upsert_issues(t).columns).collect()))
+    assert got == want
+    assert read_current(spark, marks).count() == t.issues.select("repo_id").distinct().count()
+
+
+def test_registered_repos_and_affiliation_writes(spark, sf_small):
+    from forgewatch.plans.landing_writes import write_commit_affiliations, write_registered_repos
+    t = Tables(spark, sf_small)
+    out = write_registered_repos(t, None, scratch_dir(spark, "reg"))
+    n_ok = spark.read.parquet(out["repos"]).count()
+    n_bad = spark.read.parquet(out["quarantine"]).count()
+    assert n_ok + n_bad == t.repos.count() and n_bad >= 1
+    c = spark.read.parquet(write_commit_affiliations(t, None, scratch_dir(spark, "aff")))
+    assert c.count() == t.commits.count() and c.filter(F.col("cmt_author_affiliation").isNull()).count() == 0
