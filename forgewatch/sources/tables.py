@@ -18,11 +18,13 @@ from forgewatch.sources.schemas import SCHEMAS
 
 class Tables:
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, jdbc: dict | None = None):
+                 frames: dict[str, DataFrame] | None = None, jdbc: dict | None = None, scope=None):
         self.spark = spark
         self.path = path.rstrip("/") if path else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._jdbc = jdbc
+        self._scope = scope
+        self._scoped: dict[str, DataFrame] = {}
         ensure_utc(spark)
 
     @classmethod
@@ -57,7 +59,18 @@ class Tables:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
     def read(self, name: str) -> DataFrame:
-        """Read one landed table with its declared schema."""
+        """Read one landed table with its declared schema (restricted to the scope, if any)."""
+        df = self._read_unscoped(name)
+        if self._scope is None or "repo_id" not in df.columns:
+            return df
+        if name not in self._scoped:
+            if isinstance(self._scope, DataFrame):
+                self._scoped[name] = df.join(self._scope, "repo_id", "left_semi")
+            else:
+                self._scoped[name] = df.filter(self._scope)
+        return self._scoped[name]
+
+    def _read_unscoped(self, name: str) -> DataFrame:
         if name not in self._frames and self._jdbc is not None:
             self._frames[name] = self._read_jdbc(name)
         if name not in self._frames:
@@ -89,10 +102,28 @@ class Tables:
             raise AttributeError(name)
         return self.read(name)
 
+    def scoped(self, repo_group_id=None, repo_id=None, repos: DataFrame | None = None) -> "Tables":
+        """The same tables restricted to one repo, one repo group or a set of repos.
+
+        ``repo_id`` wins over ``repo_group_id``; ``repos`` is any DataFrame with a
+        ``repo_id`` column (for example a user's repo set). A single repo becomes an
+        equality filter that reaches the Parquet scan; a group or set becomes a
+        semi-join with the selected repo ids. Tables are restricted as they are read.
+        """
+        if repo_id is not None:
+            scope = F.col("repo_id") == F.lit(int(repo_id))
+        elif repos is not None:
+            scope = repos.select("repo_id").distinct()
+        elif repo_group_id is not None:
+            scope = self.read("repos").filter(F.col("repo_group_id") == F.lit(int(repo_group_id))).select("repo_id")
+        else:
+            return self
+        return Tables(self.spark, self.path, dict(self._frames), self._jdbc, scope=scope)
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, merged, self._jdbc)
+        return Tables(self.spark, self.path, merged, self._jdbc, self._scope)
 
 
 def as_tables(source, path: str | None = None) -> Tables:

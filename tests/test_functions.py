@@ -79,3 +79,18 @@ def test_number_within_matches_rank_with_ties(spark):
     got = number_within(df, ["k"], [("t", True)], name="n", method="rank")
     want = df.withColumn("n", F.rank().over(Window.partitionBy("k").orderBy("t")).cast("long"))
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_scoped_tables_match_filtered_results(spark, sf_small):
+    from forgewatch.operators.issues import issue_duration
+    from forgewatch.sources.tables import Tables
+    t = Tables(spark, sf_small)
+    repo = t.repos.orderBy("repo_id").first()
+    whole = issue_duration(t)
+    by_repo = issue_duration(t.scoped(repo_id=repo.repo_id))
+    assert _rows(by_repo) == _rows(whole.filter(F.col("repo_id") == repo.repo_id))
+    group_repos = t.repos.filter(F.col("repo_group_id") == repo.repo_group_id).select("repo_id")
+    by_group = issue_duration(t.scoped(repo_group_id=repo.repo_group_id))
+    assert _rows(by_group) == _rows(whole.join(group_repos, "repo_id", "left_semi").select(*whole.columns))
+    plan = by_repo._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(repo_id), EqualTo(repo_id" in plan
