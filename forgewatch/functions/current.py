@@ -41,7 +41,8 @@ def current_issues(t: Tables, columns: Sequence[str] | None = None,
     if columns is not None:
         need = list(dict.fromkeys(["issue_id", "pull_request", "data_collection_date", *columns]))
         df = df.select(*need)
-    df = latest_per_key(df, ["issue_id"])
+    if not t.is_current("issues"):
+        df = latest_per_key(df, ["issue_id"])
     if not include_pull_requests:
         df = df.filter(F.col("pull_request").isNull())
     if columns is not None:
@@ -54,7 +55,8 @@ def current_pull_requests(t: Tables, columns: Sequence[str] | None = None) -> Da
     if columns is not None:
         need = list(dict.fromkeys(["pull_request_id", "data_collection_date", *columns]))
         df = df.select(*need)
-    df = latest_per_key(df, ["pull_request_id"])
+    if not t.is_current("pull_requests"):
+        df = latest_per_key(df, ["pull_request_id"])
     if columns is not None:
         df = df.select(*dict.fromkeys(["pull_request_id", *columns]))
     return df
@@ -65,7 +67,8 @@ def current_messages(t: Tables, columns: Sequence[str] | None = None) -> DataFra
     if columns is not None:
         need = list(dict.fromkeys(["msg_id", "data_collection_date", *columns]))
         df = df.select(*need)
-    df = latest_per_key(df, ["msg_id"])
+    if not t.is_current("messages"):
+        df = latest_per_key(df, ["msg_id"])
     if columns is not None:
         df = df.select(*dict.fromkeys(["msg_id", *columns]))
     return df
@@ -79,7 +82,8 @@ def distinct_commits(t: Tables, columns: Sequence[str]) -> DataFrame:
     exactly one row per cmt_id.
     """
     cols = list(dict.fromkeys(["cmt_id", *columns]))
-    return t.commits.select(*cols).distinct()
+    narrowed = t.commits.select(*cols)
+    return narrowed if t.is_current("commits") else narrowed.distinct()
 
 
 def distinct_events(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
@@ -87,8 +91,9 @@ def distinct_events(t: Tables, columns: Sequence[str] | None = None) -> DataFram
     df = t.issue_events
     if columns is not None:
         df = df.select(*dict.fromkeys(["event_id", *columns]))
-        return df.distinct()
-    return df.dropDuplicates(["event_id"])
+    if t.is_current("issue_events"):
+        return df
+    return df.distinct() if columns is not None else df.dropDuplicates(["event_id"])
 
 
 def latest_snapshot(repo_info: DataFrame, order: Sequence[str] = ("data_collection_date", "repo_info_id"),

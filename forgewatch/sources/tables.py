@@ -18,8 +18,10 @@ from forgewatch.sources.schemas import SCHEMAS
 
 class Tables:
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, jdbc: dict | None = None, scope=None):
+                 frames: dict[str, DataFrame] | None = None, jdbc: dict | None = None, scope=None,
+                 current=()):
         self.spark = spark
+        self._current = frozenset(current)
         self.path = path.rstrip("/") if path else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._jdbc = jdbc
@@ -118,12 +120,20 @@ class Tables:
             scope = self.read("repos").filter(F.col("repo_group_id") == F.lit(int(repo_group_id))).select("repo_id")
         else:
             return self
-        return Tables(self.spark, self.path, dict(self._frames), self._jdbc, scope=scope)
+        return Tables(self.spark, self.path, dict(self._frames), self._jdbc, scope=scope, current=self._current)
 
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, merged, self._jdbc, self._scope)
+        return Tables(self.spark, self.path, merged, self._jdbc, self._scope, self._current)
+
+    def is_current(self, name: str) -> bool:
+        """True when ``name`` already holds one current row per key (copies and old versions removed)."""
+        return name in self._current
+
+    def mark_current(self, *names: str) -> "Tables":
+        """The same bundle, declaring ``names`` as already reduced to current rows."""
+        return Tables(self.spark, self.path, dict(self._frames), self._jdbc, self._scope, self._current | set(names))
 
 
 def as_tables(source, path: str | None = None) -> Tables:

@@ -33,3 +33,19 @@ def test_incremental_refresh_replaces_only_changed_groups(spark, sf_small):
     fresh = (commits.filter(F.col("repo_id") == changed_repo).dropDuplicates(["cmt_id"]).count())
     got = after.filter(F.col("repo_id") == changed_repo).agg(F.sum("commit_rows")).first()[0]
     assert got == fresh
+
+
+def test_metrics_on_materialized_current_tables_match(spark, sf_small):
+    from forgewatch.operators import activity, issues, pulls
+    from forgewatch.plans.current import materialize_current
+    t = Tables(spark, sf_small)
+    cur = materialize_current(t, None, scratch_dir(spark, "current"))
+    for fn in (issues.issue_period_counts, pulls.pr_response_times, activity.contributor_actions,
+               issues.issue_participants):
+        assert _sorted(fn(cur)) == _sorted(fn(t))
+    plan = issues.issue_duration(cur)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
+def _sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
