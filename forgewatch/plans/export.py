@@ -33,6 +33,12 @@ def resample(df: DataFrame, time_col: str, period: str, keys: Sequence[str], val
     return filled.select(*keys, time_col, *[F.coalesce(F.col(v), F.lit(0)).alias(v) for v in values])
 
 
+def regroup(df: DataFrame, keys: Sequence[str], values: Sequence[str], aggregate: str = "sum") -> DataFrame:
+    """Values aggregated over ``keys`` only (sum by default), dropping the other dimensions."""
+    agg = AGGREGATES[aggregate]
+    return df.groupBy(*keys).agg(*[agg(v).alias(v) for v in values])
+
+
 def to_json_records(df: DataFrame) -> DataFrame:
     """One JSON record per row, times in ISO 8601."""
     return df.select(F.to_json(F.struct(*df.columns), {"timestampFormat": ISO}).alias("record"))

@@ -135,6 +135,34 @@ def repo_totals(source, path=None) -> DataFrame:
                     F.coalesce("commits", zero).alias("commits"), F.coalesce("issues", zero).alias("issues")))
 
 
+REPO_TOTALS_SQL = """
+WITH iss AS (SELECT * FROM issues
+  QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY data_collection_date DESC) = 1),
+i AS (SELECT repo_id, count(*) AS n FROM iss WHERE pull_request IS NULL GROUP BY 1),
+p AS (SELECT repo_id, count(DISTINCT pull_request_id) AS n FROM pull_requests GROUP BY 1),
+c AS (SELECT repo_id, count(DISTINCT cmt_commit_hash) AS n FROM commits GROUP BY 1)
+SELECT r.repo_id, r.repo_group_id, r.rg_name, r.repo_name, r.repo_git, coalesce(p.n, 0) AS pull_requests,
+  coalesce(c.n, 0) AS commits, coalesce(i.n, 0) AS issues
+FROM repos r LEFT JOIN p USING (repo_id) LEFT JOIN c USING (repo_id) LEFT JOIN i USING (repo_id)
+"""
+
+
+def repo_group_listing(source, path=None) -> DataFrame:
+    """Repository groups with their repo count and all-time commit, issue and pull request totals."""
+    totals = repo_totals(source, path)
+    return totals.groupBy("repo_group_id", "rg_name").agg(
+        F.count(F.lit(1)).alias("repos"), F.sum("commits").cast("long").alias("commits"),
+        F.sum("issues").cast("long").alias("issues"), F.sum("pull_requests").cast("long").alias("pull_requests"))
+
+
+REPO_GROUP_LISTING_SQL = """
+WITH t AS (""" + REPO_TOTALS_SQL + """)
+SELECT repo_group_id, rg_name, count(*) AS repos, CAST(sum(commits) AS BIGINT) AS commits,
+  CAST(sum(issues) AS BIGINT) AS issues, CAST(sum(pull_requests) AS BIGINT) AS pull_requests
+FROM t GROUP BY ALL
+"""
+
+
 def _restrict(t: Tables, repo_ids) -> Tables:
     """The tables limited to the repositories of the groups that contain ``repo_ids``."""
     spark = t.spark
