@@ -246,7 +246,8 @@ def approx_monthly_active_contributors(source, path=None, lg_k=12) -> DataFrame:
 def repo_monthly_health(source, path=None, begin_date="2012-01-01", end_date=DEFAULT_END) -> DataFrame:
     """One row per repo and month: issues, pull requests, commits, messages and active authors."""
     t = as_tables(source, path)
-    month = lambda c: F.trunc(F.to_date(c), "month")
+    def month(c):
+        return F.trunc(F.to_date(c), "month")
     iss = current_issues(t, ["repo_id", "reporter_id", "created_at", "closed_at"])
     pr = current_pull_requests(t, ["repo_id", "pr_contributor_id", "pr_created_at", "pr_merged_at"])
     com = distinct_commits(t, ["repo_id", "cmt_commit_hash", "cmt_added", "cmt_committer_date", "cmt_ght_author_id"])
@@ -275,7 +276,8 @@ def repo_monthly_health(source, path=None, begin_date="2012-01-01", end_date=DEF
     spine = t.repos.select("repo_id", F.explode(months).alias("m"))
     out = spine.join(counts, ["repo_id", "m"], "left").join(code, ["repo_id", "m"], "left").join(
         who, ["repo_id", "m"], "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
     return out.select("repo_id", F.col("m").alias("month_start"), z("issues_opened"), z("issues_closed"),
                       z("prs_opened"), z("prs_merged"), z("commits"), z("lines_added"), z("messages"), z("authors"))
 

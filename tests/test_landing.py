@@ -24,6 +24,7 @@ def contributors(spark, rows):
 
 
 def test_null_never_overwrites(spark):
+    # Made-up profile fetches for the test.
     rows = [
         ("c1", 1, None, "ann", "ann@x.io", None, "Ann", "ACME", "User", at(0), at(1)),
         ("c1", 1, None, "ann", None, "ann@x.io", None, "@acme", "User", at(0), at(2)),  # later fetch lost email
@@ -73,6 +74,7 @@ def test_batches_in_any_split_and_replay_agree(spark):
 
 
 def test_register_repos_odd_urls(spark):
+    # Made-up repository URLs for the test, several deliberately malformed.
     urls = [
         (1, "https://github.com/Owner/Repo.git"),
         (2, " http://www.github.com/owner/repo/ "),
@@ -98,6 +100,7 @@ def test_register_repos_odd_urls(spark):
 
 
 def test_messages_keep_latest_edit_and_drop_orphans(spark):
+    # Made-up comments for the test: an edited one with a NUL, an orphan and a review comment.
     msgs = spark.createDataFrame([
         (1, 10, 100, 1, "u1", "first\u0000", at(0), 5, None, None, None, None, at(0)),
         (1, 10, 100, 1, "u1", "edited", at(0), 5, None, None, None, None, at(1)),
