@@ -106,3 +106,15 @@ def latest_snapshot(repo_info: DataFrame, order: Sequence[str] = ("data_collecti
 def lower_trim(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.trim(c))
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str] | None = None,
+                  order: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first row per natural key by ``order`` (ascending); with no keys, exact copies dropped."""
+    if not keys:
+        return df.distinct()
+    if not order:
+        return df.dropDuplicates(list(keys))
+    w = Window.partitionBy(*keys).orderBy(*[(F.col(c) if isinstance(c, str) else c).asc_nulls_last()
+                                            for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -425,3 +425,24 @@ def quarantine_orphans(source, path=None, out_dir: str | None = None,
         landing_orphans(t, name).filter(F.col("_orphan")).drop("_orphan").write.mode("overwrite").parquet(target)
         written[name] = target
     return written
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], update: bool = True,
+           order: Sequence[str | Column] | None = None) -> DataFrame:
+    """Merge ``batch`` into ``target`` by ``keys``.
+
+    The batch is first reduced to one row per key: exact copies dropped, then the
+    first row per key by ``order`` (an arrival column; any row when not given).
+    With ``update`` each column takes the batch value unless it is null, so a null
+    never overwrites a known value; without it only keys new to the target are
+    inserted.
+    """
+    from forgewatch.functions.current import dedupe_by_key
+    cols = list(dict.fromkeys([*target.columns, *[c for c in (order or []) if isinstance(c, str)]]))
+    new = dedupe_by_key(dedupe_by_key(batch.select(*cols)), keys, order).select(*target.columns)
+    if not update:
+        return target.unionByName(new.join(target.select(*keys), list(keys), "left_anti"))
+    old = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in target.columns if c not in keys])
+    both = old.join(new, list(keys), "full")
+    return both.select(*keys, *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c)
+                                for c in target.columns if c not in keys]).select(*target.columns)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from forgewatch.operators.landing import land_messages, merge_issues, upsert_contributors
 from forgewatch.plans.versioned import apply_batch, read_current
 from forgewatch.session import scratch_dir
@@ -116,3 +118,18 @@ def test_messages_keep_latest_edit_and_drop_orphans(spark):
     assert set(got) == {1, 3}
     assert got[1].msg_text == "edited" and got[3].parent_type == "review"
     assert out["orphans"].count() == 1
+
+
+def test_generic_upsert_and_insert_only(spark):
+    from forgewatch.functions.current import dedupe_by_key
+    from forgewatch.operators.landing import upsert
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", None)], "k long, v string, w string")
+    # A repeated key in the batch (first wins), a null over a value, and a new key.
+    batch = spark.createDataFrame([(1, None, "y"), (1, "z", "q"), (3, "c", "c"), (3, "c", "c")],
+                                  "k long, v string, w string")
+    first = dedupe_by_key(batch, ["k"], [F.monotonically_increasing_id()])
+    merged = {r.k: (r.v, r.w) for r in upsert(target, first, ["k"]).collect()}
+    assert merged == {1: ("a", "y"), 2: ("b", None), 3: ("c", "c")}
+    inserted = {r.k: (r.v, r.w) for r in upsert(target, batch, ["k"], update=False).collect()}
+    assert inserted == {1: ("a", "x"), 2: ("b", None), 3: ("c", "c")}
+    assert dedupe_by_key(batch).count() == 3
