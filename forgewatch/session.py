@@ -43,16 +43,15 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's checkpoint folder.
+    """A fresh folder for intermediate tables, on storage every executor can reach.
 
-    The checkpoint folder is read from the session (``spark.checkpoint.dir``
-    or the context's checkpoint dir). There is no fallback to a local
-    temporary folder: callers on a cluster must configure a shared one.
+    The base is the session's checkpoint folder (``spark.checkpoint.dir``). When
+    none is configured the session's warehouse folder (``spark.sql.warehouse.dir``,
+    the cluster's table storage) is used; a machine-local temporary folder never is.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_forgewatch_scratch"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 

@@ -19,13 +19,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests run on one machine, so a local checkpoint folder stands in for the
-    # shared one a cluster configures.
     session = get_session(
         master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
-              "spark.checkpoint.dir": tempfile.mkdtemp(prefix="forgewatch-ckpt-")})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
+    # Tests run on one machine: when no checkpoint folder is configured, a local
+    # one stands in for the shared folder a cluster names.
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forgewatch-ckpt-"))
     yield session
