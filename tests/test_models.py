@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -83,8 +84,9 @@ def test_merge_model_held_out_auc(spark, sf_small):
     assert auc >= 0.65
 
 
-def test_active_contributor_sketch_error(spark, sf_small):
-    t = Tables(spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_active_contributor_sketch_error(spark, folder):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     approx = approx_monthly_active_contributors(t)
     ids = (t.commits.select("repo_id", F.col("cmt_ght_author_id").alias("id"), F.col("cmt_author_timestamp").alias("at"))
            .unionByName(t.issues.select("repo_id", F.col("reporter_id").alias("id"), F.col("created_at").alias("at")))
@@ -101,8 +103,9 @@ def test_active_contributor_sketch_error(spark, sf_small):
     assert (rel <= 0.05).mean() >= 0.95
 
 
-def test_resolution_quantiles_within_rank_error(spark, sf_small):
-    t = Tables(spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resolution_quantiles_within_rank_error(spark, folder):
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
     got = approx_issue_resolution_quantiles(t).toPandas()
     iss = t.issues.toPandas().sort_values("data_collection_date").groupby("issue_id").tail(1)
     iss = iss[iss["pull_request"].isna() & iss["closed_at"].notna() & (iss["closed_at"] >= iss["created_at"])]
