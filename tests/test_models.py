@@ -131,3 +131,12 @@ def test_discourse_counts(spark, text, sentences, words):
     msgs = spark.createDataFrame([row], SCHEMAS["messages"])
     r = discourse_features(Tables.of(spark, messages=msgs)).first()
     assert (r.sentences, r.words, r.chars) == (sentences, words, len(text))
+
+
+def test_merge_probability_rises_with_author_association(spark, sf_small):
+    from forgewatch.operators.prmodel import pr_merge_features, pr_merge_probability
+    t = Tables(spark, sf_small)
+    p = pr_merge_probability(t).join(pr_merge_features(t).select("pull_request_id", "assc_level"), "pull_request_id")
+    means = {r.assc_level: r.m for r in p.groupBy("assc_level").agg(F.avg("merge_probability").alias("m")).collect()}
+    assert means[3] > means[0]
+    assert p.filter((F.col("merge_probability") < 0) | (F.col("merge_probability") > 1)).count() == 0
