@@ -30,13 +30,17 @@ def _sort(order: Order):
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str = "rank",
-                  method: str = "row_number", slice_unit: str = "day", slice_by: Column | None = None) -> DataFrame:
+                  method: str = "row_number", slice_unit: str = "day", slice_by: Column | None = None,
+                  null_safe: bool = True) -> DataFrame:
     """Add ``name``: the ``row_number`` or ``rank`` of each row within ``keys`` by ``order``.
 
     Rows are sliced by ``slice_by``, which must never decrease along the first
     order column (for a string, a prefix of it); by default the first order
     column is a timestamp or date truncated to ``slice_unit``. ``rank`` may
-    only order by the first order column.
+    only order by the first order column. The rows are shuffled once, on
+    (keys, slice); counting and numbering both read that shuffle. Callers whose
+    keys and slices are never null pass ``null_safe=False`` for a plain equi-join
+    that keeps that partitioning.
     """
     if method not in ("row_number", "rank"):
         raise ValueError("method must be 'row_number' or 'rank'")
@@ -45,7 +49,7 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str =
         raise ValueError("rank orders by the slicing column only")
     keys = list(keys)
     slice_col = slice_by if slice_by is not None else F.date_trunc(slice_unit, F.col(lead).cast("timestamp"))
-    sliced = df.withColumn("_slice", slice_col)
+    sliced = df.withColumn("_slice", slice_col).repartition(*keys, "_slice")
     counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     slice_order = F.col("_slice").asc_nulls_first() if lead_asc else F.col("_slice").desc_nulls_last()
     before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -53,6 +57,10 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str =
     local_w = Window.partitionBy(*keys, "_slice").orderBy(*_sort(order))
     local = F.row_number().over(local_w) if method == "row_number" else F.rank().over(local_w)
     numbered = sliced.withColumn("_local", local)
+    if not null_safe:
+        return (numbered.join(offsets, [*keys, "_slice"])
+                .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+                .drop("_slice", "_offset", "_local"))
     offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in [*keys, "_slice"]], "_offset")
     cond = None
     for c in [*keys, "_slice"]:

@@ -181,7 +181,7 @@ def action_log(t, kinds=None) -> DataFrame:
 def contributor_actions(source, path=None) -> DataFrame:
     """The action log numbered newest first per contributor and repo."""
     t = as_tables(source, path)
-    return number_within(action_log(t), ["cntrb_id", "repo_id"], ACTION_ORDER)
+    return number_within(action_log(t), ["cntrb_id", "repo_id"], ACTION_ORDER, null_safe=False)
 
 
 def contributor_recent_actions(source, path=None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -190,7 +190,7 @@ def contributor_recent_actions(source, path=None, as_of=DEFAULT_AS_OF) -> DataFr
     a = to_ts_lit(as_of)
     log = action_log(t).filter((F.col("created_at") >= F.add_months(a, -13).cast("timestamp"))
                                & (F.col("created_at") < a))
-    return number_within(log, ["cntrb_id", "repo_id"], ACTION_ORDER)
+    return number_within(log, ["cntrb_id", "repo_id"], ACTION_ORDER, null_safe=False)
 
 
 def canonical_identity(t) -> DataFrame:
