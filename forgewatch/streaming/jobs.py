@@ -93,12 +93,16 @@ def run_activity_stream(spark: SparkSession, landing: str, target: str, checkpoi
 
 def refresh_activity_counts(spark: SparkSession, landed_events: DataFrame, target: str,
                             watermark_days: int = 2) -> DataFrame:
-    """Recount, in batch, every day older than the watermark and replace those rows."""
+    """Recount, in batch, every day up to and including the watermark's day and replace those rows.
+
+    The stream may have dropped rows older than the watermark, which can fall on
+    the watermark's own day, so only later days are taken from the stream.
+    """
     current = read_current(spark, target).select("repo_id", "action", "day", "events")
     newest = landed_events.agg(F.max("created_at").alias("m")).first()["m"]
     if newest is None:
         return current
-    horizon = F.date_sub(F.lit(newest).cast("timestamp").cast("date"), int(watermark_days))
+    horizon = F.date_sub(F.lit(newest).cast("timestamp").cast("date"), int(watermark_days) - 1)
     recent = current.filter(F.col("day") >= horizon)
     old = _event_counts(landed_events.dropDuplicates(["event_id"])).filter(F.col("day") < horizon)
     return old.unionByName(recent)
