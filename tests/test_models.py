@@ -140,3 +140,20 @@ def test_merge_probability_rises_with_author_association(spark, sf_small):
     means = {r.assc_level: r.m for r in p.groupBy("assc_level").agg(F.avg("merge_probability").alias("m")).collect()}
     assert means[3] > means[0]
     assert p.filter((F.col("merge_probability") < 0) | (F.col("merge_probability") > 1)).count() == 0
+
+
+def test_emotion_counts_from_a_lexicon(spark):
+    import datetime as dt
+    from forgewatch.operators.text import discourse_emotions
+    from forgewatch.sources.schemas import SCHEMAS
+    # Made-up comments and a made-up three-word lexicon for the test.
+    rows = [(1, 1, 1, 1, "u", "Great fix, I trust it. Great!", dt.datetime(2024, 1, 1), 9, None, None, None, None,
+             dt.datetime(2024, 1, 1)),
+            (2, 1, 2, 1, "u", "awful crash", dt.datetime(2024, 1, 1), 9, None, None, None, None,
+             dt.datetime(2024, 1, 1))]
+    msgs = spark.createDataFrame(rows, SCHEMAS["messages"])
+    lex = spark.createDataFrame([("great", "joy"), ("great", "positive"), ("trust", "trust"), ("awful", "negative")],
+                                "word string, emotion string")
+    got = {r.msg_id: r for r in discourse_emotions(Tables.of(spark, messages=msgs), lexicon=lex).collect()}
+    assert (got[1].joy, got[1].positive, got[1].trust, got[1].negative) == (2, 2, 1, 0)
+    assert (got[2].negative, got[2].joy) == (1, 0)
