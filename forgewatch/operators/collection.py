@@ -66,8 +66,9 @@ def flatten_scorecards(scorecards: DataFrame) -> DataFrame:
     ``scorecards`` has ``repo_id, body`` (the scorecard JSON) and
     ``data_collection_date``.
     """
+    # A malformed document parses to a struct of nulls; keep only documents with a score or checks.
     s = scorecards.select("repo_id", "data_collection_date", F.from_json("body", _SCORECARD).alias("s")).filter(
-        F.col("s").isNotNull())
+        F.col("s.score").isNotNull() | F.col("s.checks").isNotNull())
     checks = s.select("repo_id", "data_collection_date", F.inline("s.checks")).select(
         "repo_id", F.col("name").alias("check_name"), "score", "reason", "data_collection_date")
     agg = s.select("repo_id", F.lit(AGGREGATE_CHECK).alias("check_name"), F.col("s.score").alias("score"),

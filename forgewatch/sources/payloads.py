@@ -49,7 +49,8 @@ def _parsed(payloads: DataFrame, kind: str, schema: str) -> DataFrame:
     return (payloads.filter(F.col("kind") == kind)
             .select("repo_id", F.lower("platform").alias("platform"), "seq",
                     F.from_json("body", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}).alias("p"))
-            .filter(F.col("p").isNotNull()))
+            # A malformed payload parses to a struct of nulls; a payload without an id is dropped.
+            .filter(F.col("p.id").isNotNull()))
 
 
 def natural_id(*cols: Column) -> Column:
