@@ -137,23 +137,33 @@ def normalize_repo_snapshots(payloads: DataFrame) -> DataFrame:
 def sanitize_records(df: DataFrame, text_cols=(), offset_time_cols=(), required=("repo_id",)) -> dict[str, DataFrame]:
     """NUL characters become U+FFFD in ``text_cols``; ``offset_time_cols`` (text such as
     '2024-01-02 03:04:05 +0100') are parsed, an unparseable offset falling back to +0000; rows
-    missing a ``required`` value or whose times cannot be parsed at all go to ``rejected``."""
+    missing a ``required`` value or whose times cannot be parsed at all go to ``rejected``
+    with their original text."""
+    offset_time_cols = list(offset_time_cols)
     out = df
     for c in text_cols:
         out = out.withColumn(c, F.translate(F.col(c), "\u0000", "\ufffd"))
     fmt = F.lit("yyyy-MM-dd HH:mm:ss Z")
     bad = F.lit(False)
-    for c in offset_time_cols:
+    for i, c in enumerate(offset_time_cols):
         raw = F.trim(F.col(c))
         parsed = F.coalesce(F.try_to_timestamp(raw, fmt),
                             F.try_to_timestamp(F.concat(F.substring(raw, 1, 19), F.lit(" +0000")), fmt))
-        out = out.withColumn(c, parsed)
-        bad = bad | (F.col(c).isNull() & raw.isNotNull())
+        # Flag from the original text before the column is replaced by its parsed value.
+        out = (out.withColumn(f"_bad{i}", parsed.isNull() & raw.isNotNull()).withColumn(f"_raw{i}", F.col(c))
+               .withColumn(c, parsed))
+        bad = bad | F.col(f"_bad{i}")
     for c in required:
         bad = bad | F.col(c).isNull()
-    flagged = out.withColumn("_bad", bad)
-    return {"good": flagged.filter(~F.col("_bad")).drop("_bad"),
-            "rejected": flagged.filter(F.col("_bad")).drop("_bad")}
+    flags = [f"_bad{i}" for i in range(len(offset_time_cols))]
+    raws = [f"_raw{i}" for i in range(len(offset_time_cols))]
+    flagged = out.withColumn("_bad", bad).drop(*flags)
+    good = flagged.filter(~F.col("_bad")).drop("_bad", *raws)
+    # Rejected rows keep their original time text.
+    rejected = flagged.filter(F.col("_bad")).select(
+        *[F.col(f"_raw{offset_time_cols.index(c)}").alias(c) if c in offset_time_cols else F.col(c)
+          for c in df.columns])
+    return {"good": good, "rejected": rejected}
 
 
 def _valid_url(c: Column) -> Column:

@@ -54,3 +54,79 @@ def test_top_committer_thresholds_zero_and_one(spark):
     assert zero == {(1, "a@x.io"): 3, (None, "other_contributors"): 3}
     one = {(r.rank, r.email): r.commits for r in top_committers(t, year=2025, threshold=1).collect()}
     assert one == {(1, "a@x.io"): 3, (2, "b@x.io"): 2, (3, "c@x.io"): 1, (None, "other_contributors"): 0}
+
+
+def test_reindented_lines_of_eight_and_nine_characters():
+    from forgewatch.operators.patches import parse_patch
+    head = ("author_name: A\nauthor_email: a@x.io\nauthor_date:2024-01-02 03:04:05 +0100\ncommitter_name: C\n"
+            "committer_email: c@x.io\ncommitter_date: 2024-01-02 03:04:05 +0100\nparents: p\nEndPatch\n")
+    patch = head + ("diff --git a/f b/f\n--- a/f\n+++ b/f\n@@ -1,2 +1,2 @@\n"
+                    "-    abcdefgh\n-    abcdefghi\n+abcdefgh\n+abcdefghi\n")
+    # 8 characters is not a whitespace change (added and removed); 9 characters is.
+    assert parse_patch(patch)[1] == [("f", 1, 1, 1)]
+
+
+def test_unparseable_offset_falls_back_to_utc(spark):
+    from forgewatch.sources.payloads import sanitize_records
+    df = spark.createDataFrame([(1, 1, "2024-01-02 03:04:05 +1900"), (2, None, "2024-01-02 03:04:05 -0500"),
+                                (3, 1, "not a time")], "id long, repo_id long, t string")
+    out = sanitize_records(df, offset_time_cols=["t"])
+    good = {r.id: r.t for r in out["good"].collect()}
+    assert good == {1: dt.datetime(2024, 1, 2, 3, 4, 5)}
+    assert sorted((r.id, r.t) for r in out["rejected"].collect()) == [(2, "2024-01-02 03:04:05 -0500"),
+                                                                      (3, "not a time")]
+
+
+def _issue(issue_id, repo_id, state, closed=None, pr=None):
+    return (issue_id, repo_id, issue_id, issue_id, 7, pr, "r", None, "t", "b", state, "u", [], [], T, T, closed, T)
+
+
+def _event(event_id, issue_id, pr_id, action, when, actor="u1"):
+    return (event_id, issue_id, pr_id, 1, event_id, actor, action, "n", when, when)
+
+
+def test_closed_twice_and_repo_with_none_closed(spark):
+    from forgewatch.operators.issues import issue_backlog_throughput, issue_closers
+    issues = spark.createDataFrame([_issue(1, 1, "closed", T), _issue(2, 2, "open"), _issue(3, 1, "open", pr=9)],
+                                   SCHEMAS["issues"])
+    events = spark.createDataFrame([_event(1, 1, None, "closed", T, "u1"),
+                                    _event(2, 1, None, "Closed", T + dt.timedelta(hours=1), "u2"),
+                                    _event(2, 1, None, "Closed", T + dt.timedelta(hours=1), "u2")],
+                                   SCHEMAS["issue_events"])
+    t = Tables.of(spark, issues=issues, issue_events=events)
+    c = issue_closers(t).first()
+    assert (c.closer, c.closed_events) == ("u2", 2)
+    got = {r.repo_id: (r.open_issues, r.closed_issues, r.throughput) for r in issue_backlog_throughput(t).collect()}
+    assert got == {1: (0, 1, 1.0), 2: (1, 0, None)}
+
+
+def _pr(pr_id, merge_sha, merged=True):
+    closed = T + dt.timedelta(days=2)
+    return (pr_id, 1, pr_id, pr_id, "c", "closed", "MEMBER", "t", merge_sha, T, closed, closed,
+            closed if merged else None, ("l", "h", "hs"), ("l", "main", "bs"), [], [], [], ["s1", "s2", merge_sha],
+            [], [], closed)
+
+
+def test_pull_request_counts_are_not_multiplied(spark):
+    from forgewatch.operators.pulls import pr_average_commit_counts, pr_average_event_counts
+    prs = spark.createDataFrame([_pr(1, "m1"), _pr(2, None)], SCHEMAS["pull_requests"])
+    events = spark.createDataFrame([_event(10, None, 1, "labeled", T), _event(11, None, 1, "merged", T)],
+                                   SCHEMAS["issue_events"])
+    msgs = spark.createDataFrame([(20 + i, 1, 20 + i, 1, "u", "c", T + dt.timedelta(hours=i), None, 1, None, None,
+                                   None, T) for i in range(3)], SCHEMAS["messages"])
+    t = Tables.of(spark, pull_requests=prs, issue_events=events, messages=msgs)
+    r = pr_average_event_counts(t).first()
+    assert (r.pull_requests, r.average_labeled_count, r.average_merged_count, r.average_comments_count) == (1, 1, 1, 3)
+    c = pr_average_commit_counts(t).collect()
+    assert [(x.pull_requests, x.average_commits_per_pull_request) for x in c] == [(1, 2.0)]
+
+
+def test_inactive_alias_is_not_followed(spark):
+    from forgewatch.operators.identity import canonicalize_commit_emails
+    aliases = spark.createDataFrame([("old@x.io", "c1", "new@x.io", 0, T), ("alt@x.io", "c2", "main@x.io", 1, T)],
+                                    SCHEMAS["contributor_aliases"])
+    commits = spark.createDataFrame([_commit(1, 1, "old@x.io", "h1"), _commit(2, 1, "alt@x.io", "h2")],
+                                    SCHEMAS["commits"])
+    got = {r.cmt_id: r.cmt_author_email for r in
+           canonicalize_commit_emails(Tables.of(spark, commits=commits, contributor_aliases=aliases)).collect()}
+    assert got == {1: "old@x.io", 2: "main@x.io"}
