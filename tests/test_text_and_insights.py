@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from forgewatch.operators.identity import merge_resolved_profiles
 from forgewatch.operators.insights import retain_insights
