@@ -127,7 +127,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, searched_
     leaves = 1 << int(np.log2(max(1, wanted)))
     longest = entries.agg(F.sqrt(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0.0
     sample = [r.vector for r in entries.orderBy("entry").select("vector").limit(SAMPLED_VECTORS).collect()]
-    forest = Forest.grow(np.array(sample, float).reshape(-1, length), longest, leaves)
+    forest = Forest.grow(np.array(sample, float).reshape(len(sample), length), longest, leaves)
     queries = asked.select("entry", "vector").distinct()
     blocks = 1 + asked.count() // QUERY_BLOCK
     searched = int(np.ceil(searched_share * TREES * leaves))
