@@ -6,8 +6,10 @@ import base64
 import hashlib
 import os
 from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,21 +123,26 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     return ids(text)
 
 
+def _rows(ids: pa.Array) -> Iterator[list[int]]:
+    """The lists of an array, without an object for each id on the way; null as empty."""
+    values, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+    return (values[a:b].tolist() for a, b in zip([0, *ends], ends))
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes (binary) that token ids stand for: their pieces, joined; null for null."""
     pieces = {rank: token for token, rank in ranks.items()}
 
     @F.arrow_udf("binary")
     def joined(rows: pa.Array) -> pa.Array:
-        return pa.array((None if row.as_py() is None else b"".join(map(pieces.__getitem__, row.as_py()))
-                         for row in rows), pa.binary())
+        return pa.array([b"".join(map(pieces.__getitem__, row)) for row in _rows(rows)], pa.binary())
 
-    return joined(ids)
+    return F.when(ids.isNotNull(), joined(ids))
 
 
 @F.arrow_udf(StringType())
 def _ids_digest(rows: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(",".join(map(str, row.as_py())).encode()).hexdigest() for row in rows], pa.string())
+    return pa.array([hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in _rows(rows)], pa.string())
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
