@@ -14,7 +14,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 #: Splits a text into the pieces that are encoded on their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,9 +140,29 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.when(ids.isNotNull(), joined(ids))
 
 
-@F.arrow_udf(StringType())
-def _ids_digest(rows: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in _rows(rows)], pa.string())
+DIGESTS = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
+                      StructField("decoded_sha256", StringType())])
+
+
+def token_digests(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A struct (:data:`DIGESTS`) of each text's token count and of digests of its ids and of what they decode to.
+
+    One function encodes, digests and decodes, so that each text is encoded once.
+    """
+    encoder, pieces = Encoder(ranks), {rank: token for token, rank in ranks.items()}
+
+    @F.arrow_udf(DIGESTS)
+    def digests(texts: pa.Array) -> pa.Array:
+        counts, names, decoded = [], [], []
+        for text in texts:
+            ids = encoder(text.as_py()).tolist()
+            counts.append(len(ids))
+            names.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+            decoded.append(hashlib.sha256(b"".join(map(pieces.__getitem__, ids))).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(names, pa.string()),
+                                           pa.array(decoded, pa.string())], [f.name for f in DIGESTS])
+
+    return digests(text)
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -152,6 +172,4 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    encoded = documents.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_digest("ids").alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return documents.select("doc_id", token_digests(F.col("text"), ranks).alias("found")).select("doc_id", "found.*")
