@@ -216,7 +216,7 @@ def commit_calendar_year(source, path=None, calendar_year=2025, interval="month"
     if interval == "month":
         periods = F.sequence(to_date_lit(lo), to_date_lit(f"{int(calendar_year):04d}-12-01"), F.expr("INTERVAL 1 MONTH"))
     else:
-        first_monday = F.date_add(to_date_lit(lo), (8 - F.dayofweek(to_date_lit(lo))) % 7)
+        first_monday = F.date_add(to_date_lit(lo), (9 - F.dayofweek(to_date_lit(lo))) % 7)
         periods = F.sequence(first_monday, to_date_lit(hi), F.expr("INTERVAL 7 DAYS"))
     spine = t.repos.select("repo_id", F.explode(periods).alias("period_start"))
     j = spine.join(agg, ["repo_id", "period_start"], "left")

@@ -288,7 +288,7 @@ def best_practices_badge(source, path=None) -> DataFrame:
     t = as_tables(source, path)
     snap = latest_snapshot(t.repo_info.select("repo_id", "repo_info_id", "data_collection_date", "badge_json"),
                            where=F.col("badge_json").isNotNull())
-    b = F.from_json("badge_json", _BADGE_SCHEMA)[0]
+    b = F.get(F.from_json("badge_json", _BADGE_SCHEMA), F.lit(0))
     return snap.select("repo_id", b["name"].alias("name"), b["badge_level"].alias("badge_level"),
                        b["achieve_passing_status"].alias("achieve_passing_status"),
                        b["achieve_silver_status"].alias("achieve_silver_status"),

@@ -38,9 +38,9 @@ def attributed_commits(t: Tables, exclude_emails: Sequence[str] = (), exclude_do
     c = c.join(t.repos.select("repo_id", "repo_group_id"), "repo_id")
     email = F.lower(F.trim("cmt_author_email"))
     if exclude_emails:
-        c = c.filter(~email.isin(*[e.lower() for e in exclude_emails]))
+        c = c.filter(email.isNull() | ~email.isin(*[e.lower() for e in exclude_emails]))
     for d in exclude_domains:
-        c = c.filter(~email.endswith(d.lower()))
+        c = c.filter(email.isNull() | ~email.endswith(d.lower()))
     return c
 
 

@@ -20,7 +20,7 @@ _USER = ("struct<id: bigint, login: string, username: string, node_id: string, e
 _ISSUE = ("struct<id: bigint, number: bigint, iid: bigint, title: string, body: string, description: string, "
           "state: string, html_url: string, web_url: string, user: struct<id: bigint, login: string>, "
           "author: struct<id: bigint, username: string>, labels: array<string>, "
-          "label_objects: array<struct<name: string>>, assignees: array<struct<id: bigint, login: string>>, "
+          "assignees: array<struct<id: bigint, login: string>>, "
           "pull_request: struct<url: string>, created_at: timestamp, updated_at: timestamp, closed_at: timestamp>")
 _PR = ("struct<id: bigint, number: bigint, iid: bigint, title: string, state: string, "
        "author_association: string, merge_commit_sha: string, user: struct<id: bigint>, "
@@ -78,7 +78,8 @@ def normalize_issues(payloads: DataFrame) -> DataFrame:
     starts empty (it is set from close events). GitLab states are mapped to open/closed."""
     p = _parsed(payloads, "issue", _ISSUE).filter(F.col("p.pull_request.url").isNull())
     reporter = F.coalesce("p.user.id", "p.author.id")
-    labels = F.coalesce(F.col("p.labels"), F.transform("p.label_objects", lambda x: x["name"]))
+    # GitHub sends labels as objects, GitLab as plain names.
+    labels = F.transform("p.labels", lambda x: F.when(x.startswith("{"), F.get_json_object(x, "$.name")).otherwise(x))
     state = F.when(F.col("p.state") == "opened", "open").otherwise(F.col("p.state"))
     return p.select(
         natural_id(F.col("repo_id"), F.col("platform"), F.col("p.id")).alias("issue_id"), "repo_id",
@@ -171,7 +172,7 @@ def _valid_url(c: Column) -> Column:
 
 
 def _valid_int(c: Column) -> Column:
-    return F.trim(c).rlike(r"^\d+$") & (F.trim(c).cast("long") > 0)
+    return F.trim(c).rlike(r"^\d+$") & (F.trim(c).try_cast("long") > 0)
 
 
 def load_repo_lists(spark: SparkSession, path: str, kind: str = "repos") -> DataFrame:
@@ -179,13 +180,15 @@ def load_repo_lists(spark: SparkSession, path: str, kind: str = "repos") -> Data
     (``repo_group_id, repo_group_name``) CSV, with or without a header.
 
     Without a header a column takes a role when at least 80% of the first ten
-    rows validate for it; values are trimmed and rows of the wrong width are
-    skipped.
+    rows validate for it; values are trimmed and rows of the wrong width
+    and rows without a numeric group id are skipped. Quoted cells may hold commas.
     """
     roles = {"repos": (("repo_url", _valid_url), ("repo_group_id", _valid_int)),
              "groups": (("repo_group_id", _valid_int), ("repo_group_name", lambda c: F.length(F.trim(c)) > 0))}[kind]
-    lines = spark.read.text(path).select(F.split("value", ",").alias("v"))
-    lines = lines.filter(F.size("v") == len(roles)).withColumn("_n", F.monotonically_increasing_id())
+    row = F.from_csv("value", "_0 string, _1 string, _2 string")  # a third cell marks a row of the wrong width
+    lines = spark.read.text(path).filter(F.col("value").contains(",")).select(row.alias("c")).filter(F.col("c._2").isNull())
+    lines = lines.select(F.array(*[F.coalesce(f"c._{i}", F.lit("")) for i in range(len(roles))]).alias("v")).withColumn(
+        "_n", F.monotonically_increasing_id())
     width = len(roles)
     cells = [F.trim(F.col("v")[i]) for i in range(width)]
     first = lines.orderBy("_n").limit(1).collect()
@@ -209,5 +212,5 @@ def load_repo_lists(spark: SparkSession, path: str, kind: str = "repos") -> Data
             used.add(pick)
     out = data.select(*[cells[mapping[role]].alias(role) for role, _ in roles])
     if "repo_group_id" in mapping:
-        out = out.withColumn("repo_group_id", F.col("repo_group_id").cast("long"))
+        out = out.withColumn("repo_group_id", F.col("repo_group_id").try_cast("long")).filter("repo_group_id is not null")
     return out

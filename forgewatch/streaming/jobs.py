@@ -56,11 +56,10 @@ def stream_upsert_issues(source, path=None, target: str | None = None, checkpoin
                          landing: str | None = None) -> DataFrame:
     """Current issues kept by a restartable stream over the landed issue rows."""
     spark = _session(source)
-    glob = "*.parquet" if landing else "issues.parquet"
-    landing = landing or path
+    landing = landing or f"{path}/[i]ssues.parquet"  # as a pattern, it may be a file or a folder of part files
     target = target or scratch_dir(spark, "issues-current")
     checkpoint = checkpoint or scratch_dir(spark, "issues-stream-checkpoint")
-    run_issue_upsert_stream(spark, landing, target, checkpoint, file_glob=glob)
+    run_issue_upsert_stream(spark, landing, target, checkpoint)
     current = read_current(spark, target)
     return current.select(*STREAM_ISSUE_COLUMNS)
 
@@ -112,12 +111,11 @@ def stream_activity_counts(source, path=None, target: str | None = None, checkpo
                            landing: str | None = None) -> DataFrame:
     """Events per repo, action and day, kept by a stream and completed by the batch refresh."""
     spark = _session(source)
-    glob = "*.parquet" if landing else "issue_events.parquet"
-    landing = landing or path
+    landing = landing or f"{path}/[i]ssue_events.parquet"
     target = target or scratch_dir(spark, "activity-counts")
     checkpoint = checkpoint or scratch_dir(spark, "activity-stream-checkpoint")
-    run_activity_stream(spark, landing, target, checkpoint, file_glob=glob)
-    landed = spark.read.schema(SCHEMAS["issue_events"]).option("pathGlobFilter", glob).parquet(landing)
+    run_activity_stream(spark, landing, target, checkpoint)
+    landed = spark.read.schema(SCHEMAS["issue_events"]).option("pathGlobFilter", "*.parquet").parquet(landing)
     return refresh_activity_counts(spark, landed, target)
 
 
