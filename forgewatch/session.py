@@ -9,6 +9,8 @@ survive the loss of an executor.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,13 +47,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, on storage every executor can reach.
 
-    The base is the session's checkpoint folder (``spark.checkpoint.dir``). When
-    none is configured the session's warehouse folder (``spark.sql.warehouse.dir``,
-    the cluster's table storage) is used; a machine-local temporary folder never is.
+    The base is the session's checkpoint folder (``spark.checkpoint.dir``). Where none is
+    set, a session on one machine uses its temporary folder, and a cluster's gets an error,
+    since its executors would not see each other's files.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_forgewatch_scratch"
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        base = tempfile.gettempdir()
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
