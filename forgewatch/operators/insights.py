@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -281,14 +282,19 @@ def retain_insights(old: DataFrame, new: DataFrame, as_of=DEFAULT_AS_OF, anomaly
     return both.join(top, ["repo_id", "metric"], "left_semi")
 
 
-def insight_refresh(source, path=None, as_of=DEFAULT_AS_OF, previous_as_of="2026-06-17",
-                    training_days=1000) -> DataFrame:
-    """One insight run: forest anomalies as of ``previous_as_of`` are the stored insights,
-    the run as of ``as_of`` is merged into them with :func:`retain_insights`."""
+def insight_refresh(source, path=None, as_of=DEFAULT_AS_OF, every_days=7, training_days=1000,
+                    anomaly_days=14, keep_metrics=2) -> DataFrame:
+    """One insight run: the anomalies found ``every_days`` earlier are the stored insights, and
+    those as of ``as_of`` are merged into them with :func:`retain_insights`.
+
+    Runs that are less than ``anomaly_days`` apart overlap, so the recent part of the
+    stored insights survives.
+    """
     t = as_tables(source, path)
-    old = as_insights(metric_anomalies(t, None, previous_as_of, training_days))
-    new = as_insights(metric_anomalies(t, None, as_of, training_days))
-    return retain_insights(old, new, as_of)
+    previous = datetime.fromisoformat(str(as_of)) - timedelta(days=every_days)
+    old = as_insights(metric_anomalies(t, None, str(previous.date()), training_days, anomaly_days=anomaly_days))
+    new = as_insights(metric_anomalies(t, None, as_of, training_days, anomaly_days=anomaly_days))
+    return retain_insights(old, new, as_of, anomaly_days, keep_metrics)
 
 
 def top_insights(source, path=None, repo_group_id=None, num_repos=6, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -107,15 +107,21 @@ PR_SCALARS = ["repo_id", "pr_src_id", "pr_src_number", "pr_contributor_id", "pr_
 PR_STATE_MAP = {"opened": "open", "merged": "closed"}
 
 
-def upsert_pull_requests(source, path=None) -> DataFrame:
-    """One current row per pull request; GitLab states mapped to open/closed."""
-    t = as_tables(source, path)
-    m = merge_latest_non_null(t.pull_requests, ["pull_request_id"], PR_SCALARS)
+def merge_pull_requests(rows: DataFrame) -> DataFrame:
+    """Merge pull request rows into one current row each: a null never overwrites, GitLab states become
+    open/closed, and columns beyond the scalar ones (nested lists) come from the latest row."""
+    nested = [c for c in rows.columns if c not in (*PR_SCALARS, "pull_request_id", ORDER_COL)]
+    m = merge_latest_non_null(rows, ["pull_request_id"], PR_SCALARS, latest_only=nested)
     state = F.col("pr_src_state")
     for k, v in PR_STATE_MAP.items():
         state = F.when(F.col("pr_src_state") == k, v).otherwise(state)
-    return m.select("pull_request_id", *[state.alias(c) if c == "pr_src_state" else F.col(c) for c in PR_SCALARS],
-                    ORDER_COL)
+    return m.withColumn("pr_src_state", state).select(*rows.columns)
+
+
+def upsert_pull_requests(source, path=None) -> DataFrame:
+    """One current row per pull request; GitLab states mapped to open/closed."""
+    t = as_tables(source, path)
+    return merge_pull_requests(t.pull_requests.select("pull_request_id", *PR_SCALARS, ORDER_COL))
 
 
 UPSERT_PULL_REQUESTS_SQL = """
@@ -263,13 +269,22 @@ def _known_ids(t):
             t.pull_requests.select(F.col("pull_request_id").alias("_pid")).distinct())
 
 
+def _join_parent(rows: DataFrame, key: str, ids: DataFrame, row_id: str) -> DataFrame:
+    """``rows`` with the only column of ``ids``, null where ``key`` is not among them.
+
+    Most rows have just one kind of parent. Null keys take part as the hash of
+    ``row_id``, so they spread over all tasks instead of meeting in one.
+    """
+    spread = F.coalesce(rows[key], F.xxhash64(rows[row_id]))
+    return rows.join(ids, rows[key].isNotNull() & (spread == ids[ids.columns[0]]), "left")
+
+
 def land_issue_events(source, path=None) -> dict[str, DataFrame]:
     """Events split into issue events, pull request events and orphans (parents never stored)."""
     t = as_tables(source, path)
     iids, pids = _known_ids(t)
     ev = t.issue_events.dropDuplicates(["event_id"])
-    j = (ev.join(iids, ev["issue_id"] == iids["_iid"], "left")
-         .join(pids, ev["pull_request_id"] == pids["_pid"], "left"))
+    j = _join_parent(_join_parent(ev, "issue_id", iids, "event_id"), "pull_request_id", pids, "event_id")
     kept_cond = F.col("_iid").isNotNull() | F.col("_pid").isNotNull()
     landed = j.filter(kept_cond).select(
         "event_id", F.when(F.col("_iid").isNotNull(), "issue").otherwise("pull_request").alias("parent_type"),
@@ -299,28 +314,30 @@ def land_messages(source, path=None) -> dict[str, DataFrame]:
     t = as_tables(source, path)
     iids, pids = _known_ids(t)
     m = current_messages(t, ["repo_id", "platform_msg_id", "pltfrm_id", "cntrb_id", "msg_text", "msg_timestamp",
-                             "issue_id", "pull_request_id", "pr_review_id"])
+                             "issue_id", "pull_request_id", "pr_review_id", ORDER_COL])
     parent = (F.when(F.col("pr_review_id").isNotNull(), "review")
               .when(F.col("pull_request_id").isNotNull(), "pull_request").otherwise("issue"))
-    j = (m.withColumn("parent_type", parent)
-         .join(iids, m["issue_id"] == iids["_iid"], "left").join(pids, m["pull_request_id"] == pids["_pid"], "left"))
+    j = _join_parent(_join_parent(m.withColumn("parent_type", parent), "issue_id", iids, "msg_id"),
+                     "pull_request_id", pids, "msg_id")
     kept_cond = F.col("_iid").isNotNull() | F.col("_pid").isNotNull()
     landed = j.filter(kept_cond).select(
         "msg_id", "repo_id", "platform_msg_id", "pltfrm_id", "cntrb_id", replace_nul("msg_text").alias("msg_text"),
-        "msg_timestamp", "parent_type", "issue_id", "pull_request_id", "pr_review_id")
-    links = landed.select("msg_id", "repo_id", "parent_type", "issue_id", "pull_request_id", "pr_review_id")
-    return {"messages": landed,
-            "issue_message_ref": links.filter(F.col("parent_type") == "issue").select("msg_id", "repo_id", "issue_id"),
-            "pull_request_message_ref": links.filter(F.col("parent_type") == "pull_request").select(
-                "msg_id", "repo_id", "pull_request_id"),
-            "review_message_ref": links.filter(F.col("parent_type") == "review").select(
-                "msg_id", "repo_id", "pull_request_id", "pr_review_id"),
-            "orphans": j.filter(~kept_cond).drop("_iid", "_pid")}
+        "msg_timestamp", "parent_type", "issue_id", "pull_request_id", "pr_review_id", ORDER_COL)
+    return {"messages": landed, **message_links(landed), "orphans": j.filter(~kept_cond).drop("_iid", "_pid")}
+
+
+def message_links(messages: DataFrame) -> dict[str, DataFrame]:
+    """The issue, pull request and review link tables of landed messages."""
+    def links(parent, *ids):
+        return messages.filter(F.col("parent_type") == parent).select("msg_id", "repo_id", *ids)
+    return {"issue_message_ref": links("issue", "issue_id"),
+            "pull_request_message_ref": links("pull_request", "pull_request_id"),
+            "review_message_ref": links("review", "pull_request_id", "pr_review_id")}
 
 
 def load_messages(source, path=None) -> DataFrame:
     """Landed messages with their parent; orphans dropped and NUL characters replaced."""
-    return land_messages(source, path)["messages"]
+    return land_messages(source, path)["messages"].drop(ORDER_COL)
 
 
 LOAD_MESSAGES_SQL = """
@@ -372,7 +389,8 @@ def landing_orphans(t, name: str) -> DataFrame:
         flags.append(F.col("_rid").isNull())
     if name in ("issue_events", "messages"):
         iids, pids = _known_ids(t)
-        df = df.join(iids, df["issue_id"] == iids["_iid"], "left").join(pids, df["pull_request_id"] == pids["_pid"], "left")
+        row_id = "event_id" if name == "issue_events" else "msg_id"
+        df = _join_parent(_join_parent(df, "issue_id", iids, row_id), "pull_request_id", pids, row_id)
         flags.append(F.col("issue_id").isNotNull() & F.col("_iid").isNull())
         flags.append(F.col("pull_request_id").isNotNull() & F.col("_pid").isNull())
     bad = F.lit(False)

@@ -18,19 +18,6 @@ from forgewatch.sources.tables import as_tables
 
 SCAN_WINDOW_SECONDS = 300
 
-# Identifiers from the SPDX License List (spdx.org/licenses) that are common in
-# open-source code scans; callers can pass the full list they maintain.
-SPDX_LICENSE_IDS = (
-    "0BSD", "AFL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-1.1", "Apache-2.0", "APSL-2.0",
-    "Artistic-2.0", "BSD-1-Clause", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause-Clear", "BSD-4-Clause",
-    "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "CDDL-1.0", "CDDL-1.1", "CECILL-2.1", "CPL-1.0",
-    "ECL-2.0", "EFL-2.0", "EPL-1.0", "EPL-2.0", "EUPL-1.1", "EUPL-1.2", "GPL-1.0-only", "GPL-1.0-or-later",
-    "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "HPND", "ISC", "LGPL-2.0-only",
-    "LGPL-2.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later",
-    "LPPL-1.3c", "MIT", "MIT-0", "MPL-1.1", "MPL-2.0", "MS-PL", "MS-RL", "MulanPSL-2.0", "NCSA", "ODbL-1.0",
-    "OFL-1.1", "OpenSSL", "OSL-3.0", "PHP-3.01", "PostgreSQL", "Python-2.0", "Ruby", "Unlicense", "UPL-1.0",
-    "Vim", "W3C", "WTFPL", "X11", "Zlib", "ZPL-2.1",
-)
 NO_ASSERTION = "No Assertion"
 
 
@@ -101,9 +88,19 @@ def _findings(t):
     return s.select("repo_id", "file_path", F.explode("licenses").alias("license_id"))
 
 
-def license_declared(source, path=None, spdx_ids=SPDX_LICENSE_IDS) -> DataFrame:
-    """Distinct files per licence in each repo's latest scan; non-SPDX ids pool as 'No Assertion'."""
+def spdx_license_ids() -> list[str]:
+    """Every identifier of the SPDX License List, from the copy that the ``packaging`` library ships."""
+    from packaging.licenses._spdx import LICENSES
+    return sorted(entry["id"] for entry in LICENSES.values())
+
+
+def license_declared(source, path=None, spdx_ids=None) -> DataFrame:
+    """Distinct files per licence in each repo's latest scan; non-SPDX ids pool as 'No Assertion'.
+
+    ``spdx_ids`` replaces the installed SPDX License List, for example by a newer one.
+    """
     t = as_tables(source, path)
+    spdx_ids = spdx_license_ids() if spdx_ids is None else spdx_ids
     f = _findings(t).filter(F.col("license_id").isNotNull())
     name = F.when(F.col("license_id").isin(*spdx_ids), F.col("license_id")).otherwise(F.lit(NO_ASSERTION))
     return f.groupBy("repo_id", name.alias("short_name")).agg(F.countDistinct("file_path").alias("files"))

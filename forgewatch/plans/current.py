@@ -13,15 +13,13 @@ reopened issue has no close time).
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from forgewatch.functions.current import latest_per_key
 from forgewatch.session import scratch_dir
 from forgewatch.sources.schemas import TABLE_NAMES
 from forgewatch.sources.tables import Tables, as_tables
 
 CURRENT_KEYS = {"issues": ["issue_id"], "pull_requests": ["pull_request_id"], "messages": ["msg_id"]}
-DISTINCT_TABLES = ("commits", "issue_events")
+DISTINCT_TABLES = {"commits": "cmt_id", "issue_events": "event_id"}
 
 
 def materialize_current(source, path=None, out_dir: str | None = None) -> Tables:
@@ -39,7 +37,9 @@ def materialize_current(source, path=None, out_dir: str | None = None) -> Tables
         else:
             frames[name] = df
             continue
-        df.repartition(F.col("repo_id")).sortWithinPartitions("repo_id").write.mode("overwrite").parquet(
+        # Ranges of (repo, row id): a repo's rows lie together, and those of a very large one fill several tasks.
+        row_id = DISTINCT_TABLES.get(name) or CURRENT_KEYS[name][0]
+        df.repartitionByRange("repo_id", row_id).sortWithinPartitions("repo_id", row_id).write.mode("overwrite").parquet(
             f"{out_dir}/{name}")
         frames[name] = spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
     return Tables.of(spark, **frames).mark_current(*CURRENT_KEYS, *DISTINCT_TABLES)

@@ -35,9 +35,7 @@ def upsert_issues_batch(spark: SparkSession, base: str, batch: DataFrame, batch_
 def upsert_pull_requests_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: str,
                                children_dir: str | None = None) -> DataFrame:
     """Merge a batch of pull request payload rows; optionally rewrite the child tables under ``children_dir``."""
-    def merge(rows):
-        return latest_per_key(rows, ["pull_request_id"])
-    current = apply_batch(spark, base, batch, batch_id, merge)
+    current = apply_batch(spark, base, batch, batch_id, landing.merge_pull_requests)
     if children_dir:
         t = Tables.of(spark, pull_requests=current)
         children = {"meta": landing.normalize_pr_meta, "commits": landing.normalize_pr_commits,
@@ -66,18 +64,25 @@ def land_events_batch(spark: SparkSession, base: str, source, path=None) -> dict
 
 
 def land_messages_batch(spark: SparkSession, base: str, batch_id: str, source, path=None) -> dict:
-    """Merge landed messages into the message table (upserted on platform id and message id), write the
-    issue, pull request and review link tables, and set orphans aside."""
+    """Merge landed messages into the message table and set orphans aside.
+
+    A message (by platform and its id there) keeps its latest edit. The issue, pull
+    request and review link tables are derived from the merged table, so links of
+    earlier batches stay. Orphans of all batches gather in ``set_aside``.
+    """
     out = landing.land_messages(source, path)
     base = base.rstrip("/")
 
     def merge(rows):
-        return latest_per_key(rows, ["platform_msg_id", "pltfrm_id"], ["msg_timestamp", "msg_id"])
-    apply_batch(spark, f"{base}/message", out["messages"], batch_id, merge)
-    for name in ("issue_message_ref", "pull_request_message_ref", "review_message_ref"):
-        out[name].write.mode("overwrite").parquet(f"{base}/{name}")
-    out["orphans"].write.mode("overwrite").parquet(f"{base}/set_aside")
-    return {"orphan_count": spark.read.parquet(f"{base}/set_aside").count()}
+        own = F.when(F.col("platform_msg_id").isNull() | F.col("pltfrm_id").isNull(), F.col("msg_id"))
+        return latest_per_key(rows.withColumn("_own", own), ["platform_msg_id", "pltfrm_id", "_own"],
+                              [landing.ORDER_COL, "msg_timestamp", "msg_id"]).drop("_own")
+    messages = apply_batch(spark, f"{base}/message", out["messages"], batch_id, merge)
+    for name, links in landing.message_links(messages).items():
+        links.write.mode("overwrite").parquet(f"{base}/{name}")
+    orphans = apply_batch(spark, f"{base}/set_aside", out["orphans"], batch_id,
+                          lambda rows: latest_per_key(rows, ["msg_id"]))
+    return {"orphan_count": orphans.count()}
 
 
 def write_commit_affiliations(source, path=None, out_dir: str | None = None) -> str:

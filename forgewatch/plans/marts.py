@@ -27,9 +27,12 @@ from forgewatch.sources.tables import Tables, as_tables
 GRAINS = ("week", "month", "year")
 
 
-def attributed_commits(t: Tables, exclude_emails: Sequence[str] = (), exclude_domains: Sequence[str] = (),
-                       extra: Sequence[str] = ()) -> DataFrame:
-    """Distinct commits with canonical author email, author affiliation and repo group."""
+def attributed_commits(t: Tables, exclude: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """Distinct commits with canonical author email, author affiliation and repo group.
+
+    ``exclude`` lists emails (``bot@example.org``) and domain suffixes (``example.org``)
+    whose commits are left out; commits without an email stay.
+    """
     cols = ["repo_id", "cmt_commit_hash", "cmt_filename", "cmt_added", "cmt_removed", "cmt_whitespace",
             "cmt_author_email", "cmt_author_date", "cmt_committer_date", *extra]
     c = distinct_commits(t, list(dict.fromkeys(cols)))
@@ -37,18 +40,20 @@ def attributed_commits(t: Tables, exclude_emails: Sequence[str] = (), exclude_do
     c = canonical_email_columns(c, t.contributor_aliases, roles=("author",))
     c = c.join(t.repos.select("repo_id", "repo_group_id"), "repo_id")
     email = F.lower(F.trim("cmt_author_email"))
-    if exclude_emails:
-        c = c.filter(email.isNull() | ~email.isin(*[e.lower() for e in exclude_emails]))
-    for d in exclude_domains:
-        c = c.filter(email.isNull() | ~email.endswith(d.lower()))
+    for entry in exclude:
+        name = entry.strip().lower()
+        found = email.endswith(name) if name.find("@") <= 0 else email == name
+        c = c.filter(email.isNull() | ~found)
     return c
 
 
-def commit_rollups(source, path=None, exclude_emails: Sequence[str] = (),
-                   exclude_domains: Sequence[str] = ()) -> DataFrame:
-    """Weekly, monthly and annual lines, files and patches per repo and per group, by email and affiliation."""
+def commit_rollups(source, path=None, exclude: Sequence[str] = ()) -> DataFrame:
+    """Weekly, monthly and annual lines, files and patches per repo and per group, by email and affiliation.
+
+    ``exclude`` lists emails and domain suffixes to leave out.
+    """
     t = as_tables(source, path)
-    c = attributed_commits(t, exclude_emails, exclude_domains)
+    c = attributed_commits(t, exclude)
     d = F.col("cmt_committer_date")
     periods = F.array(F.struct(F.lit("week").alias("grain"), monday(d).alias("period_start")),
                       F.struct(F.lit("month").alias("grain"), F.trunc(d, "month").alias("period_start")),
@@ -178,14 +183,23 @@ def _restrict(t: Tables, repo_ids) -> Tables:
     return Tables.of(spark, **frames)
 
 
+def _empty_partitions(df: DataFrame, target: str, groups: Sequence[int]) -> None:
+    """Overwrite with no rows the partitions of those ``groups`` that ``df`` has no rows for."""
+    filled = {r[0] for r in df.select("repo_group_id").distinct().collect()}
+    for group in groups:
+        if group not in filled:
+            df.filter(F.lit(False)).drop("repo_group_id").write.mode("overwrite").parquet(
+                f"{target}/repo_group_id={group}")
+
+
 def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None) -> dict[str, str]:
     """Write the derived tables under ``out_dir``, each partitioned by repo group.
 
     The commit rollups are written as six tables, ``commit_rollups/<level>_<grain>``
     (repo and group level by week, month and year). With ``repo_ids`` only the
     groups holding those repositories are recomputed and their partitions
-    replaced (dynamic partition overwrite); other partitions are left as they
-    are. Returns the folder of each table.
+    replaced (dynamic partition overwrite); a group that has no rows left gets an
+    empty partition, and other partitions are left as they are. Returns the folder of each table.
     """
     from forgewatch.operators.activity import contributor_actions
     from forgewatch.operators.commits import daily_commit_counts
@@ -208,13 +222,19 @@ def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None)
         "assignment_events": assignment_events(scope).join(groups, "repo_id"),
         "contributor_actions": contributor_actions(scope).join(groups, "repo_id"),
     })
+    # One id per changed repository at most, as named by the caller.
+    changed = [] if repo_ids is None else [r[0] for r in groups.select("repo_group_id").distinct().collect()]
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     written = {}
     try:
         for name, df in marts.items():
             target = f"{out_dir}/{name}"
+            if repo_ids is not None:
+                df = cut_lineage(df)
             df.write.mode("overwrite").partitionBy("repo_group_id").parquet(target)
+            if repo_ids is not None:
+                _empty_partitions(df, target, changed)
             written[name] = target
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -63,7 +63,7 @@ def test_identities_lose_tabs_and_null_emails_are_filled(spark, sf_tiny):
 def test_exclusions_keep_commits_without_email(spark, sf_tiny):
     t = Tables(spark, sf_tiny)
     t = t.with_frames(commits=t.commits.withColumn("cmt_author_email", F.lit(None).cast("string")))
-    assert commit_rollups(t, exclude_emails=["x@y.z"], exclude_domains=["q.io"]).count() == commit_rollups(t).count() > 0
+    assert commit_rollups(t, exclude=["x@y.z", "q.io"]).count() == commit_rollups(t).count() > 0
 
 
 def test_repo_lists_with_quotes_and_bad_ids(spark, workdir):
