@@ -24,18 +24,18 @@ def upsert_contributors_batch(spark: SparkSession, base: str, batch: DataFrame,
         return landing.merge_latest_non_null(rows, ["cntrb_id"], landing.CONTRIBUTOR_COLUMNS).select(
             "cntrb_id", *landing.CONTRIBUTOR_COLUMNS, landing.ORDER_COL)
     return apply_batch(spark, base, batch.select("cntrb_id", *landing.CONTRIBUTOR_COLUMNS, landing.ORDER_COL),
-                       batch_id, merge)
+                       batch_id, merge, ["cntrb_id"])
 
 
 def upsert_issues_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of issue collections into the issues table at ``base``."""
-    return apply_batch(spark, base, batch.select(*landing.ISSUE_COLUMNS), batch_id, landing.merge_issues)
+    return apply_batch(spark, base, batch.select(*landing.ISSUE_COLUMNS), batch_id, landing.merge_issues, ["issue_id"])
 
 
 def upsert_pull_requests_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: str,
                                children_dir: str | None = None) -> DataFrame:
     """Merge a batch of pull request payload rows; optionally rewrite the child tables under ``children_dir``."""
-    current = apply_batch(spark, base, batch, batch_id, landing.merge_pull_requests)
+    current = apply_batch(spark, base, batch, batch_id, landing.merge_pull_requests, ["pull_request_id"])
     if children_dir:
         t = Tables.of(spark, pull_requests=current)
         children = {"meta": landing.normalize_pr_meta, "commits": landing.normalize_pr_commits,
@@ -77,11 +77,11 @@ def land_messages_batch(spark: SparkSession, base: str, batch_id: str, source, p
         own = F.when(F.col("platform_msg_id").isNull() | F.col("pltfrm_id").isNull(), F.col("msg_id"))
         return latest_per_key(rows.withColumn("_own", own), ["platform_msg_id", "pltfrm_id", "_own"],
                               [landing.ORDER_COL, "msg_timestamp", "msg_id"]).drop("_own")
-    messages = apply_batch(spark, f"{base}/message", out["messages"], batch_id, merge)
+    messages = apply_batch(spark, f"{base}/message", out["messages"], batch_id, merge, ["platform_msg_id"])
     for name, links in landing.message_links(messages).items():
         links.write.mode("overwrite").parquet(f"{base}/{name}")
     orphans = apply_batch(spark, f"{base}/set_aside", out["orphans"], batch_id,
-                          lambda rows: latest_per_key(rows, ["msg_id"]))
+                          lambda rows: latest_per_key(rows, ["msg_id"]), ["msg_id"])
     return {"orphan_count": orphans.count()}
 
 
@@ -137,5 +137,5 @@ def run_incremental_issues(spark: SparkSession, landed: DataFrame, target: str,
     current = upsert_issues_batch(spark, target, rows, f"incremental-{run_id}")
     new_marks = rows.groupBy("repo_id").agg(F.max(landing.ORDER_COL).alias("mark"))
     apply_batch(spark, marks, new_marks, f"marks-{run_id}",
-                lambda r: r.groupBy("repo_id").agg(F.max("mark").alias("mark")))
+                lambda r: r.groupBy("repo_id").agg(F.max("mark").alias("mark")), ["repo_id"])
     return current

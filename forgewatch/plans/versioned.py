@@ -1,65 +1,91 @@
-"""Versioned tables on plain Parquet: merge a batch, write a new version, log the batch.
+"""Versioned tables on plain Parquet: merge a batch, write the touched part anew, log the batch.
 
 A job cannot safely overwrite the files it is reading, and plain Parquet has
-no ``MERGE``. A table therefore lives under ``base`` as numbered versions
-``base/version=<n>`` plus a log ``base/_log`` of ``(version, batch_id)`` rows.
-Applying a batch reads the current version, merges it with the batch, writes
-the next version and only then appends the log row - the commit point. A
-batch id already in the log is a replay and changes nothing. One writer per
-table is assumed.
+no ``MERGE``. A table therefore lives under ``base`` as numbered versions plus
+a log. Rows are dealt by a hash of their key into :data:`BUCKETS` buckets, and
+``base/version=<n>`` holds only the buckets that batch ``n`` touched; of each
+bucket the newest version counts. So a small batch rewrites a small part of a
+large table. Applying a batch merges it with the stored rows of its buckets,
+writes the next version and only then appends a row to ``base/_log``, which is
+the commit point. A batch id already in the log is a replay and changes
+nothing. One writer per table is assumed; versions that no bucket needs any
+more stay until the owner of the table removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Parts of a table that are rewritten on their own. Fixed for the life of a table.
+BUCKETS = 64
+
+_LOG = "version INT, batch_id STRING, buckets ARRAY<INT>, columns STRING"
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{base}/_log")
+        return spark.read.schema(f"{_LOG}, committed_at TIMESTAMP").parquet(f"{base}/_log")
     except AnalysisException:
         return None
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:
     log = _log(spark, base)
-    if log is None:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    return None if log is None else log.agg(F.max("version")).first()[0]
 
 
-def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    v = current_version(spark, base)
-    return None if v is None else spark.read.parquet(f"{base}/version={v}")
+def read_current(spark: SparkSession, base: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
+    """The table's current rows, or those of some ``buckets``; None if nothing was ever written."""
+    log = _log(spark, base)
+    if log is None:
+        return None
+    columns = StructType.fromJson(json.loads(log.agg(F.max_by("columns", "version")).first()[0]))
+    newest = log.select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.max("version").alias("version")).groupBy("version").agg(F.collect_list("bucket").alias("buckets"))
+    live = {r.version: [b for b in r.buckets if buckets is None or b in buckets] for r in newest.collect()}
+    live = {version: found for version, found in live.items() if found}
+    if not live:
+        return spark.createDataFrame([], columns)
+    wanted = F.lit(False)
+    for version, found in live.items():
+        wanted |= (F.col("version") == version) & F.col("bucket").isin(found)
+    stored = StructType(list(columns.fields)).add("version", "integer").add("bucket", "integer")
+    return (spark.read.schema(stored).option("basePath", base).parquet(*[f"{base}/version={v}" for v in sorted(live)])
+            .filter(wanted).drop("version", "bucket"))
 
 
 def batch_applied(spark: SparkSession, base: str, batch_id: str) -> bool:
     log = _log(spark, base)
-    return log is not None and log.filter(F.col("batch_id") == str(batch_id)).limit(1).count() > 0
+    return log is not None and not log.filter(F.col("batch_id") == str(batch_id)).isEmpty()
 
 
 def apply_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: str,
-                merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                merge: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> DataFrame:
     """Merge ``batch`` into the table at ``base`` as a new version; a logged batch id is a no-op.
 
-    ``merge`` receives the union of the current rows and the batch and returns
-    the merged table; it must be idempotent and order-insensitive within the
-    batch (for example :func:`forgewatch.operators.landing.merge_issues`).
+    ``merge`` receives the union of the batch and the stored rows it may meet, and
+    returns the merged rows; it must be idempotent and order-insensitive within the
+    batch (for example :func:`forgewatch.operators.landing.merge_issues`). It merges only
+    rows that agree in ``key`` and keeps these columns as they are.
     """
     if batch_applied(spark, base, batch_id):
         return read_current(spark, base)
-    v = current_version(spark, base)
-    rows = batch if v is None else spark.read.parquet(f"{base}/version={v}").unionByName(
-        batch.select(*spark.read.parquet(f"{base}/version={v}").columns))
-    merged = merge(rows)
-    nxt = 0 if v is None else v + 1
-    merged.write.mode("overwrite").parquet(f"{base}/version={nxt}")
-    (spark.createDataFrame([(nxt, str(batch_id))], "version INT, batch_id STRING")
+    bucket = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in key]), F.lit(BUCKETS)).cast("int")
+    touched = sorted(r[0] for r in batch.select(bucket).distinct().collect())  # at most BUCKETS rows
+    stored = read_current(spark, base, touched)
+    merged = merge(batch if stored is None else stored.unionByName(batch.select(*stored.columns)))
+    last = current_version(spark, base)
+    version = 0 if last is None else last + 1
+    # Rebalancing gives each bucket as many files as its size asks for.
+    merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.mode("overwrite").partitionBy(
+        "bucket").parquet(f"{base}/version={version}")
+    (spark.createDataFrame([(version, str(batch_id), touched, merged.schema.json())], _LOG)
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{base}/_log"))
-    return spark.read.parquet(f"{base}/version={nxt}")
+    return read_current(spark, base)

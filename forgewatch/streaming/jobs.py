@@ -3,25 +3,27 @@
 ``stream_upsert_issues`` reads landed issue rows as a file stream and merges
 each micro-batch into the current issues table with
 :func:`forgewatch.plans.versioned.apply_batch`: every batch writes a new
-version and logs its id, so a restart from the checkpoint resumes where it
+version of the buckets it touches and logs its id, so a restart from the checkpoint resumes where it
 stopped and a replayed batch changes nothing.
 
 ``stream_activity_counts`` keeps events per repo, action and UTC day current
 as events land. Repeats are dropped within a two-day watermark; rows that land
 later than the watermark (and repeats that late) are folded in by
-:func:`refresh_activity_counts`, a batch recount of the days older than the
-watermark, so the final table equals the batch count.
+:func:`refresh_activity_counts`, a batch recount of those days older than the
+watermark for which rows have landed, so the final table equals the batch count.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import latest_per_key, lower_trim
 from forgewatch.operators.landing import merge_issues
 from forgewatch.plans.versioned import apply_batch, read_current
-from forgewatch.session import ensure_utc, scratch_dir
+from forgewatch.session import cut_lineage, ensure_utc, scratch_dir
 from forgewatch.sources.schemas import SCHEMAS
 from forgewatch.sources.tables import Tables
 
@@ -45,7 +47,7 @@ def run_issue_upsert_stream(spark: SparkSession, landing: str, target: str, chec
     stream = reader.parquet(landing)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_batch(spark, target, batch, f"{name}-{epoch_id}", merge_issues)
+        apply_batch(spark, target, batch, f"{name}-{epoch_id}", merge_issues, ["issue_id"])
 
     q = (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -81,30 +83,52 @@ def run_activity_stream(spark: SparkSession, landing: str, target: str, checkpoi
               .select("repo_id", "action", F.to_date("window.start").alias("day"), "events"))
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        stamped = batch.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
-        apply_batch(spark, target, stamped, f"activity-{epoch_id}",
-                    lambda rows: latest_per_key(rows, ["repo_id", "action", "day"], ["epoch"]))
+        _replace_counts(spark, target, batch, f"activity-{epoch_id}", int(epoch_id))
 
     q = (counts.writeStream.outputMode("update").foreachBatch(merge_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def _replace_counts(spark: SparkSession, target: str, counts: DataFrame, batch_id: str, epoch: int,
+                    recount: int = 0) -> None:
+    """Put ``counts`` in the place of stored ones; at the same epoch, the latest recount outdoes the stream."""
+    stamped = counts.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("recount", F.lit(recount).cast("long"))
+    apply_batch(spark, target, stamped, batch_id, lambda rows: latest_per_key(
+        rows, ["repo_id", "action", "day"], ["epoch", "recount"]), ["day"])
+
+
 def refresh_activity_counts(spark: SparkSession, landed_events: DataFrame, target: str,
                             watermark_days: int = 2) -> DataFrame:
-    """Recount, in batch, every day up to and including the watermark's day and replace those rows.
+    """Recount, in batch, the days up to the watermark's own for which rows have landed since the last refresh.
 
     The stream may have dropped rows older than the watermark, which can fall on
-    the watermark's own day, so only later days are taken from the stream.
+    the watermark's own day, so only later days are taken from the stream as they are.
+    ``<target>/landed_rows`` keeps how many rows each day had when it was recounted; only
+    days with another number are counted anew, so a refresh costs one narrow scan and
+    the events of the days that changed.
     """
-    current = read_current(spark, target).select("repo_id", "action", "day", "events")
-    newest = landed_events.agg(F.max("created_at").alias("m")).first()["m"]
-    if newest is None:
-        return current
-    horizon = F.date_sub(F.lit(newest).cast("timestamp").cast("date"), int(watermark_days) - 1)
-    recent = current.filter(F.col("day") >= horizon)
-    old = _event_counts(landed_events.dropDuplicates(["event_id"])).filter(F.col("day") < horizon)
-    return old.unionByName(recent)
+    newest = landed_events.agg(F.max("created_at")).first()[0]
+    current = read_current(spark, target)
+    if newest is not None:
+        horizon = F.date_sub(F.lit(newest).cast("timestamp").cast("date"), int(watermark_days) - 1)
+        day = F.to_date("created_at")
+        changed = landed_events.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("landed")).filter(
+            F.col("day") < horizon)
+        known = read_current(spark, f"{target}/landed_rows")
+        if known is not None:
+            changed = changed.join(known, ["day", "landed"], "left_anti")
+        changed = cut_lineage(changed)
+        if not changed.isEmpty():
+            run = uuid.uuid4().hex
+            late = landed_events.withColumn("day", day).join(changed, "day", "left_semi")
+            last = current.agg(F.max("epoch").alias("epoch"), F.max("recount").alias("recount")).first()
+            _replace_counts(spark, target, _event_counts(late.dropDuplicates(["event_id"])), f"refresh-{run}",
+                            last.epoch or 0, (last.recount or 0) + 1)
+            apply_batch(spark, f"{target}/landed_rows", changed, run,
+                        lambda rows: rows.groupBy("day").agg(F.max("landed").alias("landed")), ["day"])
+            current = read_current(spark, target)
+    return current.select("repo_id", "action", "day", "events")
 
 
 def stream_activity_counts(source, path=None, target: str | None = None, checkpoint: str | None = None,

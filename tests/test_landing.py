@@ -68,13 +68,26 @@ def test_batches_in_any_split_and_replay_agree(spark):
     batches = [[0, 2], [1], [3, 4]]
     for i, idx in enumerate(batches):
         apply_batch(spark, base, spark.createDataFrame([rows[j] for j in idx], SCHEMAS["issues"]), f"b{i}",
-                    merge_issues)
-    apply_batch(spark, base, spark.createDataFrame([rows[1]], SCHEMAS["issues"]), "b1", merge_issues)  # replay
+                    merge_issues, ["issue_id"])
+    apply_batch(spark, base, spark.createDataFrame([rows[1]], SCHEMAS["issues"]), "b1", merge_issues, ["issue_id"])  # replay
     assert sorted(map(tuple, read_current(spark, base).select(*merge_issues(df).columns).collect())) == whole
     local = base.removeprefix("file:")
     assert len([d for d in os.listdir(local) if d.startswith("version=")]) == 3
 
 
+def test_a_small_batch_rewrites_only_its_own_buckets(spark):
+    base = scratch_dir(spark, "buckets")
+    rows = spark.createDataFrame([(i, "old") for i in range(500)], "id long, name string")
+    apply_batch(spark, base, rows, "all", lambda r: r, ["id"])
+
+    def newer(r):
+        return r.groupBy("id").agg(F.min("name").alias("name"))
+    apply_batch(spark, base, spark.createDataFrame([(7, "new")], rows.schema), "one", newer, ["id"])
+    apply_batch(spark, base, rows.limit(0), "none", newer, ["id"])
+    assert {r.id: r.name for r in read_current(spark, base).collect()} == {i: "new" if i == 7 else "old" for i in range(500)}
+    assert 0 < spark.read.parquet(f"{base}/version=1").count() < 50
+
+
 def test_register_repos_odd_urls(spark):
     # Made-up repository URLs for the test, several deliberately malformed.
     urls = [

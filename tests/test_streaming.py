@@ -61,3 +61,11 @@ def test_activity_stream_equals_batch_with_late_and_repeated_rows(spark):
         "repo_id", F.lower(F.trim("action")).alias("action"), F.to_date("created_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("events")).collect()))
     assert got == want
+    # Another late row: only its day is counted anew.
+    spark.createDataFrame([ev(7, 1)], SCHEMAS["issue_events"]).coalesce(1).write.parquet(f"{landing}/c")
+    run_activity_stream(spark, f"{landing}/*", target, ckpt)
+    landed = spark.read.schema(SCHEMAS["issue_events"]).parquet(f"{landing}/*")
+    again = {r.day.day: r.events for r in refresh_activity_counts(spark, landed, target).collect() if r.action == "closed"}
+    assert again[2] == 2 and len(again) == len({r[2] for r in want})
+    versions = read_current(spark, f"{target}/landed_rows").count()
+    assert versions == 3  # 1, 2 and 6 March
