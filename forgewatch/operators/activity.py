@@ -244,13 +244,19 @@ def approx_monthly_active_contributors(source, path=None, lg_k=12) -> DataFrame:
 
 
 def repo_monthly_health(source, path=None, begin_date="2012-01-01", end_date=DEFAULT_END) -> DataFrame:
-    """One row per repo and month: issues, pull requests, commits, messages and active authors."""
+    """One row per repo and month: issues, pull requests, commits, messages and active authors.
+
+    Commits outside the months asked for are never read past the scan; other rows are
+    left out once the current one of each entity is known.
+    """
     t = as_tables(source, path)
+    first, last = (F.trunc(to_date_lit(d), "month") for d in (begin_date, end_date))
     def month(c):
         return F.trunc(F.to_date(c), "month")
     iss = current_issues(t, ["repo_id", "reporter_id", "created_at", "closed_at"])
     pr = current_pull_requests(t, ["repo_id", "pr_contributor_id", "pr_created_at", "pr_merged_at"])
-    com = distinct_commits(t, ["repo_id", "cmt_commit_hash", "cmt_added", "cmt_committer_date", "cmt_ght_author_id"])
+    com = distinct_commits(t, ["repo_id", "cmt_commit_hash", "cmt_added", "cmt_committer_date", "cmt_ght_author_id"]).filter(
+        (F.col("cmt_committer_date") >= first) & (F.col("cmt_committer_date") < F.add_months(last, 1)))
     msg = current_messages(t, ["repo_id", "cntrb_id", "msg_timestamp"])
     events = (iss.select("repo_id", month("created_at").alias("m"), F.lit("io").alias("k"))
               .unionByName(iss.filter(F.col("closed_at").isNotNull())
@@ -259,7 +265,7 @@ def repo_monthly_health(source, path=None, begin_date="2012-01-01", end_date=DEF
               .unionByName(pr.filter(F.col("pr_merged_at").isNotNull())
                            .select("repo_id", month("pr_merged_at").alias("m"), F.lit("pm").alias("k")))
               .unionByName(msg.select("repo_id", month("msg_timestamp").alias("m"), F.lit("ms").alias("k"))))
-    counts = events.groupBy("repo_id", "m").agg(*[
+    counts = events.filter(F.col("m").between(first, last)).groupBy("repo_id", "m").agg(*[
         F.count_if(F.col("k") == k).alias(n) for k, n in
         (("io", "issues_opened"), ("ic", "issues_closed"), ("po", "prs_opened"), ("pm", "prs_merged"),
          ("ms", "messages"))])
@@ -269,10 +275,9 @@ def repo_monthly_health(source, path=None, begin_date="2012-01-01", end_date=DEF
            .unionByName(iss.select("repo_id", month("created_at").alias("m"), F.col("reporter_id").alias("id")))
            .unionByName(pr.select("repo_id", month("pr_created_at").alias("m"), F.col("pr_contributor_id").alias("id")))
            .unionByName(msg.select("repo_id", month("msg_timestamp").alias("m"), F.col("cntrb_id").alias("id")))
-           .filter(F.col("id").isNotNull())
+           .filter(F.col("id").isNotNull() & F.col("m").between(first, last))
            .groupBy("repo_id", "m").agg(F.countDistinct("id").alias("authors")))
-    months = F.sequence(F.trunc(to_date_lit(begin_date), "month"), F.trunc(to_date_lit(end_date), "month"),
-                        F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     spine = t.repos.select("repo_id", F.explode(months).alias("m"))
     out = spine.join(counts, ["repo_id", "m"], "left").join(code, ["repo_id", "m"], "left").join(
         who, ["repo_id", "m"], "left")

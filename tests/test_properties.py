@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from forgewatch.operators.activity import contributor_actions
+from forgewatch.operators.activity import contributor_actions, repo_monthly_health
 from forgewatch.operators.issues import issue_period_counts
 from forgewatch.plans.marts import commit_rollups
 from forgewatch.sources.schemas import TABLE_NAMES
@@ -35,3 +35,12 @@ def test_results_ignore_partitioning(spark, sf_small):
         assert _rows(contributor_actions(shuffled)) == want_actions
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_months_asked_for_alone_equal_those_of_the_whole_history(spark, sf_small):
+    whole = repo_monthly_health(spark, sf_small).filter("month_start between '2024-03-01' and '2024-05-01'")
+    some = repo_monthly_health(spark, sf_small, begin_date="2024-03-15", end_date="2024-05-02")
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, whole.collect()))
+    assert some.filter("commits > 0 and messages > 0").count() > 0
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(cmt_committer_date,2024-03-01)" in plan
