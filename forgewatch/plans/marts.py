@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import current_issues, distinct_commits
@@ -168,11 +169,22 @@ FROM t GROUP BY ALL
 """
 
 
-def _restrict(t: Tables, repo_ids) -> Tables:
-    """The tables limited to the repositories of the groups that contain ``repo_ids``."""
+def _former_groups(spark: SparkSession, out_dir: str, repo_ids) -> list[int]:
+    """The groups under which the marts in ``out_dir`` hold ``repo_ids``, at most one for each."""
+    try:
+        stored = spark.read.parquet(f"{out_dir}/repo_totals")
+    except AnalysisException:  # nothing written yet
+        return []
+    found = stored.filter(F.col("repo_id").isin([int(r) for r in repo_ids]) & F.col("repo_group_id").isNotNull())
+    return [r[0] for r in found.select("repo_group_id").distinct().collect()]
+
+
+def _restrict(t: Tables, repo_ids, former_groups: Sequence[int] = ()) -> Tables:
+    """The tables limited to the repositories of ``former_groups`` and of the groups that contain ``repo_ids``."""
     spark = t.spark
     changed = spark.createDataFrame([(int(r),) for r in repo_ids], "repo_id BIGINT")
-    groups = t.repos.join(changed, "repo_id", "left_semi").select("repo_group_id").distinct()
+    groups = t.repos.join(changed, "repo_id", "left_semi").select("repo_group_id").union(
+        spark.createDataFrame([(int(g),) for g in former_groups], "repo_group_id BIGINT")).distinct()
     repos = t.repos.join(groups, "repo_group_id", "left_semi")
     keep = repos.select("repo_id")
     frames = {"repos": repos}
@@ -197,8 +209,8 @@ def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None)
 
     The commit rollups are written as six tables, ``commit_rollups/<level>_<grain>``
     (repo and group level by week, month and year). With ``repo_ids`` only the
-    groups holding those repositories are recomputed and their partitions
-    replaced (dynamic partition overwrite); a group that has no rows left gets an
+    groups holding those repositories, now or at the last refresh, are recomputed and
+    their partitions replaced (dynamic partition overwrite); a group that has no rows left gets an
     empty partition, and other partitions are left as they are. Returns the folder of each table.
     """
     from forgewatch.operators.activity import contributor_actions
@@ -210,7 +222,8 @@ def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None)
     if out_dir is None:
         out_dir = scratch_dir(spark, "marts")
     out_dir = out_dir.rstrip("/")
-    scope = t if repo_ids is None else _restrict(t, repo_ids)
+    former = [] if repo_ids is None else _former_groups(spark, out_dir, repo_ids)
+    scope = t if repo_ids is None else _restrict(t, repo_ids, former)
     groups = scope.repos.select("repo_id", "repo_group_id")
     rollups = cut_lineage(commit_rollups(scope))
     marts = {f"commit_rollups/{level}_{grain}": rollups.filter((F.col("level") == level) & (F.col("grain") == grain))
@@ -222,8 +235,9 @@ def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None)
         "assignment_events": assignment_events(scope).join(groups, "repo_id"),
         "contributor_actions": contributor_actions(scope).join(groups, "repo_id"),
     })
-    # One id per changed repository at most, as named by the caller.
-    changed = [] if repo_ids is None else [r[0] for r in groups.select("repo_group_id").distinct().collect()]
+    # Two ids per changed repository at most, as named by the caller.
+    changed = [] if repo_ids is None else sorted(
+        {*former, *[r[0] for r in groups.filter("repo_group_id is not null").select("repo_group_id").distinct().collect()]})
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     written = {}
@@ -232,7 +246,8 @@ def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None)
             target = f"{out_dir}/{name}"
             if repo_ids is not None:
                 df = cut_lineage(df)
-            df.write.mode("overwrite").partitionBy("repo_group_id").parquet(target)
+            # Rebalancing gives each group as many files as its size asks for.
+            df.hint("rebalance", "repo_group_id").write.mode("overwrite").partitionBy("repo_group_id").parquet(target)
             if repo_ids is not None:
                 _empty_partitions(df, target, changed)
             written[name] = target

@@ -131,3 +131,14 @@ def test_a_group_without_rows_leaves_no_rows_in_the_marts(spark, sf_tiny):
     refresh_marts(t.with_frames(commits=t.commits.filter(~F.col("repo_id").isin(repos))), None, out, repo_ids=repos)
     after = spark.read.parquet(written["daily_commit_counts"])
     assert sorted(r.repo_group_id for r in after.collect()) == sorted(g for g in before if g != group)
+
+
+def test_a_repo_that_moves_leaves_its_former_group(spark, sf_tiny):
+    t, out = Tables(spark, sf_tiny), scratch_dir(spark, "marts")
+    written = refresh_marts(t, None, out)
+    repo = t.repos.filter("repo_group_id is not null").orderBy("repo_id").first()
+    group = F.when(F.col("repo_id") == repo.repo_id, repo.repo_group_id + 1000).otherwise(F.col("repo_group_id"))
+    refresh_marts(t.with_frames(repos=t.repos.withColumn("repo_group_id", group)), None, out, repo_ids=[repo.repo_id])
+    totals = spark.read.parquet(written["repo_totals"])
+    assert [r.repo_group_id for r in totals.filter(F.col("repo_id") == repo.repo_id).collect()] == [repo.repo_group_id + 1000]
+    assert totals.count() == t.repos.count()
