@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from forgewatch.llm import byte_bpe, language_id, mixing, near_dedup, quality_rules
 from forgewatch.llm.staging import staged
 
-#: Share of all languages' evidence that the best language needs.
-MIN_LANGUAGE_SCORE = 0.3
+#: Share of a text's n-grams that the best language must own.
+MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents that are in none of the languages that the corpus names."""
     languages = language_id.learn_languages(docs)
     found = language_id.identify(F.col("text"), languages)
-    return docs.filter(found["score"] >= MIN_LANGUAGE_SCORE) if languages.languages else docs
+    return docs.filter(found["share"] >= MIN_LANGUAGE_SHARE) if languages.languages else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -122,27 +122,31 @@ def learn_languages(docs: DataFrame, max_documents: int = LEARNED_DOCUMENTS) ->
     return LanguageFilter.build(owned)
 
 
-VERDICT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+VERDICT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                      StructField("share", DoubleType())])
 
 
 def identify(text: Column, languages: LanguageFilter) -> Column:
-    """A struct of the most likely language of each whole text and the score that it reaches.
+    """A struct of the most likely language of each whole text, its score and its share.
 
-    The score is the language's part of all languages' shares. Null texts and texts
-    without a letter are ``und`` with score 0; so is all text if no language was learned.
+    The share is the part of the text's n-grams that the language owns, which is low for
+    text in a language that was not learned. The score is that share's part of all
+    languages' shares. Null texts and texts without a letter are ``und`` with score and
+    share 0; so is all text if no language was learned.
     """
     @F.arrow_udf(VERDICT)
     def verdict(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, own = [], [], []
         for text in pc.utf8_lower(texts):
             shares = languages.shares(text.as_py())
             total = shares.sum()
             names.append(languages.languages[int(shares.argmax())] if len(shares) else UNKNOWN)
             scores.append(float(shares.max() / total) if total else 0.0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang_pred", "score"])
+            own.append(float(shares.max()) if total else 0.0)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(own, pa.float64())], ["lang_pred", "score", "share"])
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("share"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), verdict(text)).otherwise(unknown)
 
 
@@ -152,4 +156,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     unseen = held_out(4, 2)
     languages = learn_languages(documents.filter(~unseen))
     return documents.select("doc_id", unseen.alias("held_out"),
-                            identify(F.col("text"), languages).alias("found")).select("doc_id", "held_out", "found.*")
+                            identify(F.col("text"), languages).alias("found")).select(
+                                "doc_id", "held_out", "found.lang_pred", "found.score")

@@ -25,6 +25,19 @@ def test_stages_keep_clean_documents_and_columns(spark, sf_small):
     assert tokens.count() == docs.count() and tokens.agg(F.min(F.size("ids"))).first()[0] > 0
 
 
+def test_languages_that_the_corpus_does_not_name_are_dropped(spark, sf_small):
+    """Texts invented for the test, in languages that no document of the corpus is in."""
+    foreign = [
+        "Il mercato apre ogni mattina alle sette e la gente compra frutta, verdura e pane fresco prima di andare al lavoro",
+        "Wczoraj wieczorem poszliśmy nad rzekę, ponieważ pogoda była piękna i dzieci chciały jeszcze trochę pobiegać",
+        "Talvella järvi jäätyy ja lapset luistelevat siellä joka päivä koulun jälkeen ennen kuin tulee pimeä"]
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").filter("length(text) > 300 and lang is not null")
+    planted = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(foreign)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(planted, allowMissingColumns=True), sf_small)
+    assert kept.filter("doc_id < 0").count() == 0
+    assert kept.count() >= 0.99 * docs.count()
+
+
 def test_odd_and_empty_tables(spark, workdir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if os.path.isdir(folder):
