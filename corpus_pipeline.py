@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgewatch.llm import byte_bpe, language_id, mixing, near_dedup, quality_rules
@@ -32,23 +32,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.filter(found["share"] >= MIN_LANGUAGE_SHARE) if languages.languages else docs
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key that tells rows apart by all they hold, so reruns agree and doc_id may be null or repeated."""
+    return F.xxhash64(*docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the least doc_id.
+    """Keep one document of each group of near copies, that with the least doc_id (null last).
 
-    Rows without a doc_id stay; of rows that repeat a doc_id, one stays.
+    Rows that share a doc_id, or have none, are documents of their own.
     """
-    groups = near_dedup.near_duplicate_groups(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
-        docs.columns).unionByName(docs.filter("doc_id is null"))
+    keyed = docs.withColumn("_row", row_key(docs))
+    groups = near_dedup.near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_without"), "doc_id", "_row")).alias("_first")
+    kept = keyed.select("doc_id", "_row").distinct().join(groups, "_row").groupBy("component_id").agg(first).select(
+        "_first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put documents in training order, as often as their source's weight asks for; rows without doc_id go."""
-    sized = docs.filter("doc_id is not null").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    order = mixing.mix_sources(sized).filter("copy is not null").select("doc_id", "copy", "position")
-    return docs.join(order, "doc_id").repartitionByRange("position", "doc_id").sortWithinPartitions(
-        "position", "doc_id", "copy").select(docs.columns)
+    """Put documents in training order, as often as their source's weight asks for."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    sized = keyed.select(F.col("_row").alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size"))
+    order = mixing.mix_sources(sized).filter("copy is not null").select(F.col("doc_id").alias("_row"), "copy", "position")
+    # The order has a row for each of several equal rows.
+    return keyed.dropDuplicates(["_row"]).join(order, "_row").repartitionByRange("position", "_row").sortWithinPartitions(
+        "position", "_row", "copy").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -38,6 +38,19 @@ def test_languages_that_the_corpus_does_not_name_are_dropped(spark, sf_small):
     assert kept.count() >= 0.99 * docs.count()
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, workdir):
+    """Texts invented for the test: different ones with a null or repeated doc_id, and near copies of two of them."""
+    texts = [" ".join(f"w{i}.{k}" for k in range(60)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[5]),
+            (None, texts[4] + " end"), (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'web' as source", "'en' as lang")
+    kept = staged(corpus_pipeline.drop_near_copies(spark, docs, workdir), "test")
+    want = sorted(rows[:6], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == want
+    mixed = corpus_pipeline.mix(spark, kept, workdir)
+    assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == want
+
+
 def test_odd_and_empty_tables(spark, workdir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if os.path.isdir(folder):
