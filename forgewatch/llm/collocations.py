@@ -23,7 +23,7 @@ ABSORBED_PERCENT = 50
 #: Phrases listed for each language.
 LISTED = 2000
 #: Text that a task mines as one shard, and text split into words at a time.
-SHARD_BYTES, CHUNK_BYTES = 32 << 20, 4 << 20
+SHARD_BYTES, CHUNK_BYTES = 8 << 20, 2 << 20
 #: 64-bit cells of a phrase filter: 8 MB, whatever the size of the corpus.
 FILTER_CELLS = 1 << 20
 
