@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,20 @@ MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or consist of boilerplate."""
+    """Drop documents that are too short, repeat themselves or consist of boilerplate.
+
+    That includes null and empty texts. All columns are kept as they are.
+    """
     labeller = quality_rules.train_line_labeller(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.filter(quality_rules.assess(F.col("text"), labeller)["kept"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in none of the languages that the corpus names."""
+    """Drop documents that are in none of the languages that the corpus names.
+
+    That includes null texts and those without letters, unless no document names a
+    language: then all stay. All columns are kept as they are.
+    """
     languages = language_id.learn_languages(docs)
     found = language_id.identify(F.col("text"), languages)
     return docs.filter(found["share"] >= MIN_LANGUAGE_SHARE) if languages.languages else docs
@@ -52,19 +60,43 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put documents in training order, as often as their source's weight asks for."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    sized = keyed.select(F.col("_row").alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size"))
+    """Put documents in training order, as often as their source's weight asks for.
+
+    The order is that of the rows in the files to which the result is written, file after
+    file. Null sources are one source; documents without words are left out. All columns are
+    kept as they are, whatever their names.
+    """
+    keyed = docs.select(row_key(docs).alias("_row"), F.struct(*docs.columns).alias("_doc"))
+    sized = keyed.select(F.col("_row").alias("doc_id"), "_doc.source", mixing.word_count(F.col("_doc.text")).alias("size"))
     order = mixing.mix_sources(sized).filter("copy is not null").select(F.col("doc_id").alias("_row"), "copy", "position")
     # The order has a row for each of several equal rows.
-    return keyed.dropDuplicates(["_row"]).join(order, "_row").repartitionByRange("position", "_row").sortWithinPartitions(
-        "position", "_row", "copy").select(docs.columns)
+    return keyed.dropDuplicates(["_row"]).join(order, "_row").repartitionByRange("position", "_row", "copy").sortWithinPartitions(
+        "position", "_row", "copy").select("_doc.*")
+
+
+def written_order(docs: DataFrame) -> DataFrame:
+    """Add ``position``, which grows from row to row and from file to file.
+
+    Files rank by the numbers of the task and of the file within the task, as Spark names them.
+    Spark reads files in any order, by size for instance. Rows that come from no file keep
+    the order of their partitions.
+    """
+    task, file = (F.regexp_extract("_metadata.file_name", number, 1).cast("long") for number in (r"part-(\d+)", r"-c(\d+)"))
+    try:
+        return docs.withColumn("position", F.shiftleft(task, 43) + F.shiftleft(file, 30) + F.col("_metadata.row_index"))
+    except AnalysisException:
+        return docs.withColumn("position", F.monotonically_increasing_id())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
+    """Token ids of every document, with its ``position`` in the order of the mix.
+
+    Null and empty texts have no ids. Other columns than ``doc_id``, ``source`` and ``lang``
+    are left out.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    return docs.select("doc_id", "source", "lang", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    placed = written_order(docs.select("doc_id", "source", "lang", "text"))
+    return placed.select("position", "doc_id", "source", "lang", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
 
 
 STAGES = [
