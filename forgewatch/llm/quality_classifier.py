@@ -91,12 +91,13 @@ def site_quality(evidence: DataFrame) -> DataFrame:
     hosts = hosts.select(F.col("host").alias("_host"), ((F.col("k") + worth * overall) / (F.col("n") + worth)).alias("_prior"))
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
     worth = _strength(paths, F.col("_prior"))
-    paths = paths.select(F.col("host").alias("_host"), F.col("path").alias("_path"), "n", "k", "_prior")
-    others = (F.col("k") - F.col("evidence") + worth * F.col("_prior")) / (F.col("n") - 1 + worth)
+    paths = paths.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("n").alias("_n"),
+                         F.col("k").alias("_k"), "_prior")
+    others = (F.col("_k") - F.col("evidence") + worth * F.col("_prior")) / (F.col("_n") - 1 + worth)
     return (evidence.join(paths, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
             .withColumn("site", others)
             .withColumn("score", 1 / (1 + F.exp(-(_logit(F.col("evidence")) + _logit(F.col("site")) - _logit(F.lit(overall))))))
-            .drop("_host", "_path", "n", "k", "_prior"))
+            .drop("_host", "_path", "_n", "_k", "_prior"))
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,32 @@ def test_documents_without_an_id_of_their_own_stay(spark, workdir):
     assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == want
 
 
+def test_tokens_keep_the_training_order(spark, sf_tiny, workdir):
+    """The mix is written to several files; a document's copies and its neighbours keep their places."""
+    docs = spark.read.parquet(f"{sf_tiny}/documents.parquet").repartition(5).selectExpr(
+        "*", "n_chars as position", "1 as copy", "2 as size", "3 as _row", "'z' as ids")
+    mixed = corpus_pipeline.mix(spark, docs.filter("text is not null"), workdir)
+    assert mixed.columns == docs.columns
+    written = f"{workdir}/mixed"
+    mixed.write.option("maxRecordsPerFile", 20).parquet(written)
+    files = sorted(f for f in os.listdir(written) if f.startswith("part-"))
+    want = [r.doc_id for f in files for r in spark.read.parquet(f"{written}/{f}").select("doc_id").collect()]
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(written), workdir)
+    got = tokens.select("position", "doc_id").orderBy("position").collect()
+    assert len(files) > 1 and [r.doc_id for r in got] == want and len({r.position for r in got}) == len(want)
+
+
+def test_very_long_texts_pass_every_stage(spark, workdir):
+    """Texts invented for the test, one of a million words."""
+    texts = [" ".join(f"word{i}.{k % 90_000}" for k in range(n)) for i, n in enumerate([1_000_000, 400, 300])]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = staged(stage(spark, docs, workdir), "test")
+        assert {r.doc_id for r in docs.select("doc_id").collect()} >= {1, 2}, name
+
+
 def test_odd_and_empty_tables(spark, workdir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if os.path.isdir(folder):
