@@ -89,6 +89,22 @@ _DDL = {
 
 TABLE_NAMES = tuple(_DDL)
 
+# What is looked up elsewhere, or waits for analysis, beside the landed activity.
+_DDL |= {
+    "patches": """
+        cmt_commit_hash STRING, repo_id BIGINT, parents ARRAY<STRING>,
+        author_name STRING, author_email STRING, author_date STRING,
+        committer_name STRING, committer_email STRING, committer_date STRING,
+        commit_message STRING, patch STRING, data_collection_date TIMESTAMP""",
+    "package_releases": """
+        ecosystem STRING, name STRING, version STRING, released_at TIMESTAMP,
+        is_latest BOOLEAN""",
+    "profile_lookups": """
+        email STRING, commit_name STRING, gh_user_id BIGINT, login STRING,
+        profile_email STRING, profile_name STRING, company STRING,
+        account_created_at TIMESTAMP, data_collection_date TIMESTAMP""",
+}
+
 # DDL strings are accepted by DataFrameReader.schema directly.
 SCHEMAS: dict[str, str] = {name: " ".join(ddl.split()) for name, ddl in _DDL.items()}
 

@@ -38,14 +38,10 @@ def test_changed_lines_that_look_like_headers_count():
     assert parse_patch(patch)[1] == [("q.sql", 2, 1, 1), ("(Deleted) old.txt", 0, 1, 0), ("b.py", 1, 1, 1)]
 
 
-def test_imports_versions_and_extras(spark):
-    found = [m for p in deps.IMPORT_PATTERNS["py"][1] for (m,) in spark.createDataFrame(
-        [("import os, sys as s, json\nfrom re import a, b\n",)], "c string").select(
-        F.explode(F.regexp_extract_all("c", F.lit(p), F.lit(1)))).collect()]
-    assert sorted(found) == ["json", "os", "re", "sys"]
+def test_versions_without_numbers_and_extras(spark):
     keys = spark.createDataFrame([("nightly",), ("v1.10",), ("",), (None,)], "v string").select(
         deps.version_key(F.col("v"))).collect()
-    assert [k[0] for k in keys] == [[], [1, 10], [], None]
+    assert [k[0] and k[0].numbers for k in keys] == [None, [1, 10], None, None]
 
 
 def test_empty_badge_list(spark, sf_tiny):

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from forgewatch.operators.landing import land_messages, merge_issues, upsert_contributors
-from forgewatch.plans.versioned import apply_batch, read_current
+from forgewatch.plans.versioned import apply_batch, compact, read_current
 from forgewatch.session import scratch_dir
 from forgewatch.sources.repo_urls import register_repos
 from forgewatch.sources.schemas import SCHEMAS
@@ -75,17 +75,29 @@ def test_batches_in_any_split_and_replay_agree(spark):
     assert len([d for d in os.listdir(local) if d.startswith("version=")]) == 3
 
 
-def test_a_small_batch_rewrites_only_its_own_buckets(spark):
-    base = scratch_dir(spark, "buckets")
-    rows = spark.createDataFrame([(i, "old") for i in range(500)], "id long, name string")
-    apply_batch(spark, base, rows, "all", lambda r: r, ["id"])
+def test_a_small_batch_writes_only_its_own_rows(spark):
+    """Also when changes are folded: twelve batches of one row rewrite none of the first 500."""
+    base = scratch_dir(spark, "small-batches")
+    rows = spark.createDataFrame([(i, "old") for i in range(500)] + [(None, "old")], "id long, name string")
 
-    def newer(r):
+    def newest(r):
         return r.groupBy("id").agg(F.min("name").alias("name"))
-    apply_batch(spark, base, spark.createDataFrame([(7, "new")], rows.schema), "one", newer, ["id"])
-    apply_batch(spark, base, rows.limit(0), "none", newer, ["id"])
-    assert {r.id: r.name for r in read_current(spark, base).collect()} == {i: "new" if i == 7 else "old" for i in range(500)}
-    assert 0 < spark.read.parquet(f"{base}/version=1").count() < 50
+    apply_batch(spark, base, rows, "all", lambda r: r, ["id"])
+    want = {i: "old" for i in [*range(500), None]}
+    for n, i in enumerate([7, None, 7, 8, 9, 10, 11, 12, 13, 900]):
+        want[i] = f"n{9 - n}"
+        apply_batch(spark, base, spark.createDataFrame([(i, want[i])], rows.schema), f"b{n}", newest, ["id"])
+    apply_batch(spark, base, rows.limit(0), "none", newest, ["id"])
+    apply_batch(spark, base, rows, "b3", newest, ["id"])  # a replay, whatever it brings
+    assert {r.id: r.name for r in read_current(spark, base).collect()} == want
+    log = spark.read.parquet(f"{base}/_log").orderBy("version").collect()
+    assert log[0].rows == 501 and max(r.rows for r in log[1:]) < 12 and any(r.batch_id is None for r in log)
+    # A change of most rows makes a new bulk.
+    changed = rows.filter("id < 300").select("id", F.lit("a").alias("name"))
+    apply_batch(spark, base, changed, "most", newest, ["id"])
+    compact(spark, base)
+    assert {r.id: r.name for r in read_current(spark, base).collect()} == want | {i: "a" for i in range(300)}
+    assert spark.read.parquet(f"{base}/_log").agg(F.max_by("rows", "version")).first()[0] == len(want)
 
 
 def test_register_repos_odd_urls(spark):

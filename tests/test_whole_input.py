@@ -53,7 +53,7 @@ def test_every_manifest_counts_and_libyear_lists_dependencies(spark):
         [("npm", "both", "1.0.0", T, False), ("npm", "both", "2.0.0", datetime(2027, 1, 1), True)],
         "ecosystem string, name string, version string, released_at timestamp, is_latest boolean")
     got = {r.name: (r.libyear, r.avg_libyear, r.dependencies)
-           for r in deps.libyear_summary(deps.compute_libyear(found, registry)).collect()}
+           for r in deps.monthly_libyears(deps.libyears(found, registry)).collect()}
     assert got == {"both": (1.0, 1.0, 3), "web": (-1.0, 1.0, 3), "api": (-1.0, 1.0, 3)}
 
 
