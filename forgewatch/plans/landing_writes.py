@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from forgewatch.functions.current import latest_per_key
 from forgewatch.operators import landing
-from forgewatch.plans.versioned import apply_batch
+from forgewatch.operators.identity import load_commits
+from forgewatch.plans.versioned import apply_batch, read_current
 from forgewatch.sources.tables import Tables, as_tables
 
 
@@ -54,13 +55,35 @@ def upsert_pull_requests_batch(spark: SparkSession, base: str, batch: DataFrame,
     return current
 
 
-def land_events_batch(spark: SparkSession, base: str, source, path=None) -> dict:
-    """Write issue events and pull request events as two tables and set orphan events aside."""
+def land_events_batch(spark: SparkSession, base: str, batch_id: str, source, path=None) -> dict:
+    """Add landed events to the tables of issue and pull request events; orphans of all batches gather in ``set_aside``."""
     out = landing.land_issue_events(source, path)
-    for name in ("issue_events", "pull_request_events", "orphans"):
-        folder = "set_aside" if name == "orphans" else name
-        out[name].write.mode("overwrite").parquet(f"{base.rstrip('/')}/{folder}")
-    return {"orphan_count": spark.read.parquet(f"{base.rstrip('/')}/set_aside").count()}
+    tables = {folder: apply_batch(spark, f"{base.rstrip('/')}/{folder}", out[name], batch_id,
+                                  lambda rows: rows.dropDuplicates(["event_id"]), ["event_id"])
+              for folder, name in (("issue_events", "issue_events"), ("pull_request_events", "pull_request_events"),
+                                   ("set_aside", "orphans"))}
+    return {"orphan_count": tables["set_aside"].count()}
+
+
+def append_commits(spark: SparkSession, base: str, batch_id: str, source, path=None) -> DataFrame:
+    """Add the commits of landed patches to the history at ``base``, and their messages to a table of their own.
+
+    A commit that is stored already stays as it is, so patches may land again in any later batch.
+    """
+    t = as_tables(source, path)
+    base, commit = base.rstrip("/"), ["repo_id", "cmt_commit_hash"]
+
+    def first_stored(rows):
+        return rows.dropDuplicates([*commit, "cmt_filename"])
+    new = load_commits(t)
+    stored = read_current(spark, f"{base}/commits")
+    if stored is not None:
+        new = new.join(stored.select(*commit).distinct(), commit, "left_anti")
+    commits = apply_batch(spark, f"{base}/commits", new, batch_id, first_stored, commit)
+    messages = t.patches.select(*commit, F.col("commit_message").alias("cmt_msg"))
+    apply_batch(spark, f"{base}/commit_messages", messages, batch_id, lambda rows: rows.groupBy(*commit).agg(
+        F.min("cmt_msg").alias("cmt_msg")), commit)
+    return commits
 
 
 def land_messages_batch(spark: SparkSession, base: str, batch_id: str, source, path=None) -> dict:
@@ -127,7 +150,6 @@ def run_incremental_issues(spark: SparkSession, landed: DataFrame, target: str,
     merge into ``target`` has been written, so a failed run is simply rerun.
     """
     from forgewatch.functions.time import to_ts_lit
-    from forgewatch.plans.versioned import read_current
     stored = read_current(spark, marks)
     rows = landed.filter(F.col(landing.ORDER_COL) < to_ts_lit(run_at))
     if stored is not None:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from forgewatch.plans.landing_writes import (land_events_batch, land_messages_batch, upsert_issues_batch,
+from forgewatch.plans.landing_writes import (append_commits, land_events_batch, land_messages_batch, upsert_issues_batch,
                                              upsert_pull_requests_batch)
+from forgewatch.operators.identity import load_commits
 from forgewatch.plans.versioned import read_current
 from forgewatch.session import scratch_dir
+from forgewatch.sources.schemas import SCHEMAS
 from forgewatch.sources.tables import Tables
 
 
@@ -35,8 +38,13 @@ def test_pull_request_children_and_event_and_message_landing(spark, sf_small):
     assert current.select("pull_request_id").distinct().count() == current.count()
     for name in ("meta", "commits", "files", "reviews", "labels", "assignees_reviewers"):
         assert os.path.isdir(f"{kids}/{name}".removeprefix("file:"))
-    ev = land_events_batch(spark, scratch_dir(spark, "events"), t)
-    assert ev["orphan_count"] > 0
+    late, parts, whole = F.col("created_at") >= "2020-01-01", scratch_dir(spark, "events"), scratch_dir(spark, "events")
+    for name, rows in (("early", ~late), ("late", late), ("late", late)):
+        ev = land_events_batch(spark, parts, name, t.with_frames(issue_events=t.issue_events.filter(rows)))
+    assert ev == land_events_batch(spark, whole, "all", t) and ev["orphan_count"] > 0
+    for name in ("issue_events", "pull_request_events"):
+        ids = [sorted(r.event_id for r in read_current(spark, f"{base}/{name}").collect()) for base in (parts, whole)]
+        assert ids[0] == ids[1] != []
     msg_base = scratch_dir(spark, "messages")
     first = land_messages_batch(spark, msg_base, "b1", t)
     again = land_messages_batch(spark, msg_base, "b1", t)
@@ -76,3 +84,35 @@ def test_registered_repos_and_affiliation_writes(spark, sf_small):
     assert n_ok + n_bad == t.repos.count() and n_bad >= 1
     c = spark.read.parquet(write_commit_affiliations(t, None, scratch_dir(spark, "aff")))
     assert c.count() == t.commits.count() and c.filter(F.col("cmt_author_affiliation").isNull()).count() == 0
+
+
+def test_landed_patches_join_the_history_once(spark, sf_tiny):
+    """In two batches and again; names, counts and accounts of a commit don't depend on the batch."""
+    t, parts = Tables(spark, sf_tiny), scratch_dir(spark, "history")
+    want = load_commits(t)
+    assert want.groupBy("repo_id", "cmt_commit_hash", "cmt_filename").count().filter("count > 1").isEmpty()
+    early = F.substring("cmt_commit_hash", 1, 1) < "8"
+    for name, rows in (("a", early), ("b", ~early), ("c", ~early)):
+        got = append_commits(spark, parts, name, t.with_frames(patches=t.patches.filter(rows)))
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect())) != []
+    commits = t.patches.select("repo_id", "cmt_commit_hash").distinct().count()
+    assert read_current(spark, f"{parts}/commit_messages").count() == commits
+
+
+def test_identities_of_a_landed_patch(spark):
+    """A made-up commit: name and email swapped, an alias, an offset that moves the day, a binary file with a space."""
+    patch = ("diff --git a/my file.png b/my file.png\nBinary files differ\n"
+             "diff --git a/a.py b/a.py\n--- a/a.py\n+++ b/a.py\n@@ -1 +1,2 @@\n-x\n+y\n+z\n")
+    when = dt.datetime(2024, 3, 2)
+    row = ("h1", 1, ["p"], "Old@X.edu", "Ann", "2024-03-01 22:10:05 -0500", "Bo", "bo@y.io@host", "2024-03-02 04:00:00 +0000",
+           "message", patch, when)
+    t = Tables.of(spark, patches=spark.createDataFrame([row, row], SCHEMAS["patches"]),
+                  contributors=spark.createDataFrame([], SCHEMAS["contributors"]),
+                  affiliations=spark.createDataFrame([], SCHEMAS["affiliations"]),
+                  contributor_aliases=spark.createDataFrame([("Old@X.edu", "c1", "ann@x.edu", 1, when)], SCHEMAS["contributor_aliases"]))
+    rows = {r.cmt_filename: r for r in load_commits(t).collect()}
+    r = rows["a.py"]
+    assert set(rows) == {"a.py", "my file.png"} and (r.cmt_added, r.cmt_removed) == (2, 1)
+    assert (r.cmt_author_name, r.cmt_author_raw_email, r.cmt_author_email) == ("Ann", "Old@X.edu", "ann@x.edu")
+    assert (r.cmt_author_date, r.cmt_author_timestamp) == (dt.date(2024, 3, 1), dt.datetime(2024, 3, 2, 3, 10, 5))
+    assert (r.cmt_author_affiliation, r.cmt_committer_email, r.cmt_ght_author_id) == ("(Academic)", "bo@y.io", None)
