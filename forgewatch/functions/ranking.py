@@ -5,14 +5,11 @@ account holding a third of all rows would then be sorted by a single task.
 ``number_within`` orders by a leading timestamp column and splits each key
 deterministically into day slices:
 
-1. count rows per (key, day) - a partial aggregation, balanced at any skew;
-2. per key, sum the counts of the days ordered before each day (a window over
-   one row per active day of the key, not over its rows);
-3. number rows within (key, day) - a group bounded by one day of activity -
-   and add the offset of its day.
-
-The slices are a pure function of the data, so the counts and the rows agree
-however often either side is recomputed.
+1. number rows within (key, day), a group bounded by one day of activity, and write
+   them with these numbers to the shared scratch folder: the only shuffle of all rows;
+2. count the written rows per (key, day) and sum, per key, the counts of the days ordered
+   before each day (a window over one row per active day of the key, not over its rows);
+3. add to each number the offset of its day.
 """
 
 from __future__ import annotations
@@ -22,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgewatch.session import scratch_dir
+
 Order = Sequence[tuple[str, bool]]  # (column, ascending)
 
 
@@ -37,10 +36,9 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str =
     Rows are sliced by ``slice_by``, which must never decrease along the first
     order column (for a string, a prefix of it); by default the first order
     column is a timestamp or date truncated to ``slice_unit``. ``rank`` may
-    only order by the first order column. The rows are shuffled once, on
-    (keys, slice); counting and numbering both read that shuffle. Callers whose
-    keys and slices are never null pass ``null_safe=False`` for a plain equi-join
-    that keeps that partitioning.
+    only order by the first order column. The rows are computed and shuffled once, on
+    (keys, slice), when this function is called. Callers whose keys and slices are never
+    null pass ``null_safe=False`` for a plain equi-join with the offsets.
     """
     if method not in ("row_number", "rank"):
         raise ValueError("method must be 'row_number' or 'rank'")
@@ -49,14 +47,16 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str =
         raise ValueError("rank orders by the slicing column only")
     keys = list(keys)
     slice_col = slice_by if slice_by is not None else F.date_trunc(slice_unit, F.col(lead).cast("timestamp"))
-    sliced = df.withColumn("_slice", slice_col).repartition(*keys, "_slice")
-    counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    local_w = Window.partitionBy(*keys, "_slice").orderBy(*_sort(order))
+    local = F.row_number().over(local_w) if method == "row_number" else F.rank().over(local_w)
+    written = scratch_dir(df.sparkSession, "numbered")
+    placed = df.withColumn("_slice", slice_col).withColumn("_local", local)
+    placed.write.parquet(written)
+    numbered = df.sparkSession.read.schema(placed.schema).parquet(written)
+    counts = numbered.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     slice_order = F.col("_slice").asc_nulls_first() if lead_asc else F.col("_slice").desc_nulls_last()
     before = Window.partitionBy(*keys).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0).cast("long"))).drop("_n")
-    local_w = Window.partitionBy(*keys, "_slice").orderBy(*_sort(order))
-    local = F.row_number().over(local_w) if method == "row_number" else F.rank().over(local_w)
-    numbered = sliced.withColumn("_local", local)
     if not null_safe:
         return (numbered.join(offsets, [*keys, "_slice"])
                 .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))

@@ -142,17 +142,19 @@ def action_log(t, kinds=None) -> DataFrame:
     arms["issue_opened"] = iss.select(F.col("reporter_id").alias("cntrb_id"), "repo_id",
                                       F.lit("issue_opened").alias("action"),
                                       F.col("issue_id").cast("string").alias("ref"), "created_at")
-    closers = issue_closers(t).select("issue_id", "closer")
+    closers = issue_closers(t).select("issue_id", "closer", F.col("closed_at").alias("_closed"))
     arms["issue_closed"] = iss.join(closers, "issue_id").select(
         F.col("closer").alias("cntrb_id"), "repo_id", F.lit("issue_closed").alias("action"),
-        F.col("issue_id").cast("string").alias("ref"), F.col("closed_at").alias("created_at"))
-    msg = current_messages(t, ["repo_id", "cntrb_id", "issue_id", "pull_request_id", "msg_timestamp"])
-    arms["issue_comment"] = msg.filter(F.col("issue_id").isNotNull()).select(
-        "cntrb_id", "repo_id", F.lit("issue_comment").alias("action"),
-        F.col("issue_id").cast("string").alias("ref"), F.col("msg_timestamp").alias("created_at"))
-    arms["pull_request_comment"] = msg.filter(F.col("issue_id").isNull() & F.col("pull_request_id").isNotNull()).select(
-        "cntrb_id", "repo_id", F.lit("pull_request_comment").alias("action"),
-        F.col("pull_request_id").cast("string").alias("ref"), F.col("msg_timestamp").alias("created_at"))
+        F.col("issue_id").cast("string").alias("ref"), F.col("_closed").alias("created_at"))
+    # Comments of reviews are part of the review; those whose parent was never stored count nowhere.
+    msg = current_messages(t, ["repo_id", "cntrb_id", "issue_id", "pull_request_id", "pr_review_id", "msg_timestamp"]).filter(
+        F.col("pr_review_id").isNull())
+    for action, parent, parents, rows in (
+            ("issue_comment", "issue_id", t.issues, msg.filter(F.col("issue_id").isNotNull())),
+            ("pull_request_comment", "pull_request_id", t.pull_requests, msg.filter(F.col("issue_id").isNull()))):
+        arms[action] = rows.join(parents.select(parent).distinct(), parent, "left_semi").select(
+            "cntrb_id", "repo_id", F.lit(action).alias("action"), F.col("msg_id").cast("string").alias("ref"),
+            F.col("msg_timestamp").alias("created_at"))
     pr = current_pull_requests(t, ["repo_id", "pr_contributor_id", "pr_created_at", "pr_merged_at", "reviews"])
     ref = F.col("pull_request_id").cast("string").alias("ref")
     arms["pull_request_open"] = pr.select(F.col("pr_contributor_id").alias("cntrb_id"), "repo_id",
@@ -169,7 +171,8 @@ def action_log(t, kinds=None) -> DataFrame:
           .filter(F.col("r.pr_review_id").isNotNull()).dropDuplicates(["pull_request_id", "r"]))
     arms["review"] = rv.select(
         F.col("r.cntrb_id").alias("cntrb_id"), "repo_id",
-        F.concat(F.lit("pull_request_review_"), F.upper("r.state")).alias("action"), ref,
+        F.concat(F.lit("pull_request_review_"), F.upper("r.state")).alias("action"),
+        F.col("r.pr_review_id").cast("string").alias("ref"),
         F.col("r.submitted_at").alias("created_at"))
     chosen = [a for k, a in arms.items() if kinds is None or k in kinds]
     out = chosen[0]
@@ -205,8 +208,8 @@ _SEVEN_KINDS = ("commit", "issue_opened", "issue_comment", "pull_request_comment
                 "pull_request_merged", "review")
 
 
-def _identity_log(t) -> DataFrame:
-    log = action_log(t, kinds=_SEVEN_KINDS)
+def _identity_log(t, kinds=_SEVEN_KINDS) -> DataFrame:
+    log = action_log(t, kinds=kinds)
     ident = canonical_identity(t)
     return (log.join(ident, "cntrb_id", "left")
             .select(F.coalesce("canon", "cntrb_id").alias("identity"), "repo_id", "action", "ref", "created_at"))
@@ -222,9 +225,31 @@ def new_contributor_actions(source, path=None, k=7) -> DataFrame:
 
 
 def contributor_first_actions(source, path=None) -> DataFrame:
-    """Every canonical identity's actions across repos, competition-ranked oldest first."""
+    """Every canonical identity's actions across repos, competition-ranked oldest first.
+
+    An action that several accounts of one identity share counts once, at its earliest time.
+    """
+    t = as_tables(source, path)
+    actions = _identity_log(t).groupBy("identity", "repo_id", "action", "ref").agg(F.min("created_at").alias("created_at"))
+    return number_within(actions, ["identity"], [("created_at", True)], method="rank")
+
+
+def contributor_retention(source, path=None) -> DataFrame:
+    """Of the people who first acted in a repository in one month, how many act there again in later ones.
+
+    The log is reduced to the months in which each person was active, so accounts with a
+    huge history weigh no more than others.
+    """
     t = as_tables(source, path)
-    return number_within(_identity_log(t), ["identity"], [("created_at", True)], method="rank")
+    months = _identity_log(t, kinds=None).select("identity", "repo_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+    people = months.distinct().groupBy("identity", "repo_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_list("month").alias("_months"))
+    later = people.select("repo_id", "cohort_month", F.explode("_months").alias("_month")).groupBy(
+        "repo_id", "cohort_month", F.months_between("_month", "cohort_month").cast("int").alias("months_later")).agg(
+        F.count("*").alias("active"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("repo_id", "cohort_month"))
+    return later.withColumn("cohort_size", size).select(
+        "repo_id", "cohort_month", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
 
 
 def approx_monthly_active_contributors(source, path=None, lg_k=12) -> DataFrame:
@@ -324,10 +349,11 @@ WITH iss AS (SELECT * FROM issues
   QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY data_collection_date DESC) = 1),
 i AS (SELECT * FROM iss WHERE pull_request IS NULL),
 ev AS (SELECT DISTINCT ON (event_id) * FROM issue_events),
-closers AS (SELECT issue_id, cntrb_id AS closer FROM ev WHERE lower(trim(action)) = 'closed' AND issue_id IS NOT NULL
+closers AS (SELECT issue_id, cntrb_id AS closer, created_at AS closed FROM ev WHERE lower(trim(action)) = 'closed' AND issue_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY issue_id ORDER BY created_at DESC, event_id DESC) = 1),
-m AS (SELECT * FROM messages
+lm0 AS (SELECT * FROM messages
   QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY data_collection_date DESC) = 1),
+m AS (SELECT * FROM lm0 WHERE pr_review_id IS NULL),
 pr AS (SELECT * FROM pull_requests
   QUALIFY row_number() OVER (PARTITION BY pull_request_id ORDER BY data_collection_date DESC) = 1),
 pe AS (SELECT pull_request_id, lower(trim(action)) AS a, cntrb_id, created_at, event_id FROM ev
@@ -341,24 +367,25 @@ log AS (
   SELECT cmt_ght_author_id AS cntrb_id, repo_id, 'commit' AS action, cmt_commit_hash AS ref,
          min(cmt_author_timestamp) AS created_at FROM commits WHERE cmt_ght_author_id IS NOT NULL GROUP BY 1, 2, 3, 4
   UNION ALL SELECT reporter_id, repo_id, 'issue_opened', CAST(issue_id AS VARCHAR), created_at FROM i
-  UNION ALL SELECT closers.closer, i.repo_id, 'issue_closed', CAST(i.issue_id AS VARCHAR), i.closed_at
+  UNION ALL SELECT closers.closer, i.repo_id, 'issue_closed', CAST(i.issue_id AS VARCHAR), closers.closed
             FROM i JOIN closers USING (issue_id)
-  UNION ALL SELECT cntrb_id, repo_id, 'issue_comment', CAST(issue_id AS VARCHAR), msg_timestamp FROM m
-            WHERE issue_id IS NOT NULL
-  UNION ALL SELECT cntrb_id, repo_id, 'pull_request_comment', CAST(pull_request_id AS VARCHAR), msg_timestamp FROM m
-            WHERE issue_id IS NULL AND pull_request_id IS NOT NULL
+  UNION ALL SELECT cntrb_id, repo_id, 'issue_comment', CAST(msg_id AS VARCHAR), msg_timestamp FROM m
+            WHERE issue_id IN (SELECT issue_id FROM iss)
+  UNION ALL SELECT cntrb_id, repo_id, 'pull_request_comment', CAST(msg_id AS VARCHAR), msg_timestamp FROM m
+            WHERE issue_id IS NULL AND pull_request_id IN (SELECT pull_request_id FROM pr)
   UNION ALL SELECT pr_contributor_id, repo_id, 'pull_request_open', CAST(pull_request_id AS VARCHAR), pr_created_at FROM pr
   UNION ALL SELECT lm.cntrb_id, pr.repo_id, 'pull_request_merged', CAST(pr.pull_request_id AS VARCHAR), lm.created_at
             FROM pr JOIN lm USING (pull_request_id)
   UNION ALL SELECT lc.cntrb_id, pr.repo_id, 'pull_request_closed', CAST(pr.pull_request_id AS VARCHAR), lc.created_at
             FROM pr JOIN lc USING (pull_request_id) WHERE pr.pr_merged_at IS NULL
-  UNION ALL SELECT r.cntrb_id, repo_id, 'pull_request_review_' || upper(r.state), CAST(pull_request_id AS VARCHAR),
+  UNION ALL SELECT r.cntrb_id, repo_id, 'pull_request_review_' || upper(r.state), CAST(r.pr_review_id AS VARCHAR),
             r.submitted_at FROM rv WHERE r.pr_review_id IS NOT NULL),
 a AS (SELECT * FROM log WHERE cntrb_id IS NOT NULL AND created_at IS NOT NULL),
 ident AS (SELECT cntrb_id, lower(trim(arg_max(cntrb_canonical, data_collection_date))) AS canon
           FROM contributors GROUP BY cntrb_id),
-ia AS (SELECT coalesce(ident.canon, a.cntrb_id) AS identity, repo_id, action, ref, created_at
-       FROM a LEFT JOIN ident USING (cntrb_id) WHERE action NOT IN ('issue_closed', 'pull_request_closed'))
+every AS (SELECT coalesce(ident.canon, a.cntrb_id) AS identity, repo_id, action, ref, created_at
+          FROM a LEFT JOIN ident USING (cntrb_id)),
+ia AS (SELECT * FROM every WHERE action NOT IN ('issue_closed', 'pull_request_closed'))
 """
 
 CONTRIBUTOR_ACTIONS_SQL = _ACTION_LOG_CTE + """
@@ -380,7 +407,16 @@ WHERE rank <= 7
 """
 
 CONTRIBUTOR_FIRST_ACTIONS_SQL = _ACTION_LOG_CTE + """
-SELECT identity, repo_id, action, ref, CAST(created_at AS TIMESTAMP) AS created_at,
-  rank() OVER (PARTITION BY identity ORDER BY created_at) AS rank
-FROM ia
+SELECT identity, repo_id, action, ref, CAST(min(created_at) AS TIMESTAMP) AS created_at,
+  rank() OVER (PARTITION BY identity ORDER BY min(created_at)) AS rank
+FROM ia GROUP BY identity, repo_id, action, ref
+"""
+
+CONTRIBUTOR_RETENTION_SQL = _ACTION_LOG_CTE + """
+, act AS (SELECT DISTINCT identity, repo_id, CAST(date_trunc('month', created_at) AS DATE) AS m FROM every),
+c AS (SELECT *, min(m) OVER (PARTITION BY identity, repo_id) AS cohort_month FROM act),
+n AS (SELECT repo_id, cohort_month, count(DISTINCT identity) AS cohort_size FROM c GROUP BY ALL)
+SELECT repo_id, cohort_month, CAST(date_diff('month', cohort_month, m) AS INT) AS months_later, any_value(cohort_size) AS cohort_size,
+  count(*) AS active, count(*) / any_value(cohort_size) AS retention
+FROM c JOIN n USING (repo_id, cohort_month) GROUP BY repo_id, cohort_month, m
 """
