@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgewatch.functions.current import distinct_commits
+from forgewatch.functions.current import distinct_commits, lower_trim
 from forgewatch.functions.ranking import number_within
 from forgewatch.functions.time import (DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, bucket, check_period,
                                        in_range, monday, to_date_lit, to_ts_lit, year_bounds)
-from forgewatch.operators.identity import _AFFILIATION_CTE, affiliation_columns
+from forgewatch.operators.identity import _AFFILIATION_CTE, affiliation_columns, canonical_email_columns
 from forgewatch.sources.tables import as_tables
 
 
@@ -309,3 +309,53 @@ SELECT c.repo_id, c.cmt_author_email AS email, aff.author_aff AS affiliation,
   CAST(sum(cmt_removed) AS BIGINT) AS deletions, CAST(sum(cmt_whitespace) AS BIGINT) AS whitespace
 FROM c JOIN aff USING (cmt_id) GROUP BY ALL
 """
+
+
+def code_ownership(source, path=None) -> DataFrame:
+    """Who wrote each top-level folder of a repository, and on how few people it depends.
+
+    ``main_author`` added the most lines; ``absence_factor`` is the least number of authors who
+    added half of them. Files are summed per author before anything is ranked, so a folder's
+    group holds a row per author.
+    """
+    t = as_tables(source, path)
+    c = distinct_commits(t, ["repo_id", "cmt_filename", "cmt_added", "cmt_author_email"]).filter(
+        ~F.col("cmt_filename").eqNullSafe("(Merge commit)"))
+    name = F.regexp_replace("cmt_filename", r"^\(Deleted\) ", "")
+    path_ = F.when(name.contains(" => "), F.element_at(F.split(name, " => "), -1)).otherwise(name)
+    c = canonical_email_columns(c, t.contributor_aliases, roles=("author",)).select(
+        "repo_id", path_.alias("path"), "cmt_added", lower_trim("cmt_author_email").alias("author"))
+    folder = F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1)).otherwise("")
+    c = c.withColumn("folder", folder)
+    files = c.select("repo_id", "folder", "path").distinct().groupBy("repo_id", "folder").agg(F.count("path").alias("files"))
+    people = c.groupBy("repo_id", "folder", "author").agg(F.sum("cmt_added").alias("_lines")).filter("_lines > 0")
+    of_folder = Window.partitionBy("repo_id", "folder")
+    ranked = of_folder.orderBy(F.desc("_lines"), "author")
+    placed = people.withColumn("_all", F.sum("_lines").over(of_folder)).withColumn(
+        "_before", F.sum("_lines").over(ranked) - F.col("_lines"))
+    owners = placed.groupBy("repo_id", "folder").agg(
+        F.count("*").alias("authors"), F.first("_all").alias("lines"),
+        F.min(F.struct((-F.col("_lines")).alias("_less"), "author")).alias("_main"),
+        F.count(F.when(F.col("_before") * 2 < F.col("_all"), 1)).alias("absence_factor"))
+    return owners.join(files, ["repo_id", "folder"]).select(
+        "repo_id", "folder", "files", "authors", "lines", F.col("_main.author").alias("main_author"),
+        (-F.col("_main._less") / F.col("lines")).alias("main_share"), "absence_factor")
+
+
+CODE_OWNERSHIP_SQL = """
+WITH c AS (SELECT DISTINCT ON (cmt_id) * FROM commits),
+a AS (SELECT alias_email, min(canonical_email) AS ce FROM contributor_aliases WHERE cntrb_active = 1 GROUP BY 1),
+p AS (SELECT repo_id, cmt_added, lower(trim(coalesce(a.ce, cmt_author_email))) AS author,
+        string_split(regexp_replace(cmt_filename, '^\\(Deleted\\) ', ''), ' => ')[-1] AS path
+      FROM c LEFT JOIN a ON a.alias_email = c.cmt_author_email WHERE cmt_filename IS DISTINCT FROM '(Merge commit)'),
+f AS (SELECT *, CASE WHEN contains(path, '/') THEN string_split(path, '/')[1] ELSE '' END AS folder FROM p),
+n AS (SELECT repo_id, folder, count(DISTINCT path) AS files FROM f GROUP BY ALL),
+w AS (SELECT repo_id, folder, author, sum(cmt_added) AS own FROM f GROUP BY ALL HAVING sum(cmt_added) > 0),
+r AS (SELECT *, sum(own) OVER (PARTITION BY repo_id, folder) AS total,
+        sum(own) OVER (PARTITION BY repo_id, folder ORDER BY own DESC, author) - own AS before,
+        row_number() OVER (PARTITION BY repo_id, folder ORDER BY own DESC, author) AS place FROM w)
+SELECT repo_id, folder, any_value(files) AS files, count(*) AS authors, CAST(any_value(total) AS BIGINT) AS lines,
+  max(author) FILTER (WHERE place = 1) AS main_author, CAST(max(own) / any_value(total) AS DOUBLE) AS main_share,
+  count(*) FILTER (WHERE before * 2 < total) AS absence_factor
+FROM r JOIN n USING (repo_id, folder) GROUP BY repo_id, folder
+"""

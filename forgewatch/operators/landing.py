@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgewatch.functions.current import current_issues, current_messages, current_pull_requests, lower_trim
+from forgewatch.functions.current import (current_issues, current_messages, current_pull_requests, dedupe_by_key,
+                                          lower_trim)
 from forgewatch.functions.time import DEFAULT_AS_OF, to_ts_lit
 from forgewatch.sources.schemas import TABLE_NAMES
 from forgewatch.sources.tables import as_tables
@@ -464,3 +465,19 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], update: boo
     both = old.join(new, list(keys), "full")
     return both.select(*keys, *[F.coalesce(F.col(c), F.col(f"_old_{c}")).alias(c)
                                 for c in target.columns if c not in keys]).select(*target.columns)
+
+
+def first_landed_messages(source, path=None) -> DataFrame:
+    """The first landed row of each message by its id on the platform; later collections and edits change nothing."""
+    t = as_tables(source, path)
+    return dedupe_by_key(t.messages.select(
+        "platform_msg_id", "pltfrm_id", "msg_id", "repo_id", "cntrb_id", "msg_text", "msg_timestamp", ORDER_COL),
+        ["platform_msg_id", "pltfrm_id"], [ORDER_COL, "msg_id"])
+
+
+FIRST_LANDED_MESSAGES_SQL = """
+SELECT platform_msg_id, pltfrm_id, msg_id, repo_id, cntrb_id, msg_text, CAST(msg_timestamp AS TIMESTAMP) AS msg_timestamp,
+  CAST(data_collection_date AS TIMESTAMP) AS data_collection_date
+FROM messages
+QUALIFY row_number() OVER (PARTITION BY platform_msg_id, pltfrm_id ORDER BY data_collection_date, msg_id) = 1
+"""
