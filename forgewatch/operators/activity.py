@@ -20,6 +20,7 @@ from forgewatch.functions.ranking import number_within
 from forgewatch.functions.time import (DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, bucket, check_period,
                                        in_range, to_date_lit, to_ts_lit)
 from forgewatch.operators.issues import issue_closers
+from forgewatch.session import cut_lineage
 from forgewatch.sources.tables import as_tables
 
 ACTION_COLUMNS = ["cntrb_id", "repo_id", "action", "ref", "created_at"]
@@ -252,6 +253,29 @@ def contributor_retention(source, path=None) -> DataFrame:
         "repo_id", "cohort_month", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
 
 
+def shared_contributors(source, path=None) -> DataFrame:
+    """Pairs of repositories with people in common, how similar their people are, and where these acted first.
+
+    Bots are left out. The log is reduced to one row per person and repository before any
+    pairs are made, and pairs are summed in each task before they are shuffled.
+    """
+    t = as_tables(source, path)
+    bots = (t.contributors.filter(F.col("cntrb_type") == "Bot").select("cntrb_id").distinct()
+            .join(canonical_identity(t), "cntrb_id").select(F.coalesce("canon", "cntrb_id").alias("identity")))
+    people = cut_lineage(_identity_log(t, kinds=None).filter(F.col("repo_id").isNotNull()).groupBy("identity", "repo_id").agg(
+        F.min("created_at").alias("since")).join(bots, "identity", "left_anti"))
+    there = people.select("identity", F.col("repo_id").alias("other_repo_id"), F.col("since").alias("_there"))
+    pairs = people.join(there, "identity").filter(F.col("repo_id") < F.col("other_repo_id")).groupBy(
+        "repo_id", "other_repo_id").agg(
+        F.count("*").alias("shared"), F.count_if(F.col("since") < F.col("_there")).alias("started_here"),
+        F.count_if(F.col("since") > F.col("_there")).alias("started_there"))
+    size = people.groupBy("repo_id").agg(F.count("*").alias("_size"))
+    other = size.select(F.col("repo_id").alias("other_repo_id"), F.col("_size").alias("_other_size"))
+    either = F.col("_size") + F.col("_other_size") - F.col("shared")
+    return pairs.join(size, "repo_id").join(other, "other_repo_id").select(
+        "repo_id", "other_repo_id", "shared", (F.col("shared") / either).alias("similarity"), "started_here", "started_there")
+
+
 def approx_monthly_active_contributors(source, path=None, lg_k=12) -> DataFrame:
     """Approximate distinct active contributors per repo and month.
 
@@ -420,3 +444,17 @@ SELECT repo_id, cohort_month, CAST(date_diff('month', cohort_month, m) AS INT) A
   count(*) AS active, count(*) / any_value(cohort_size) AS retention
 FROM c JOIN n USING (repo_id, cohort_month) GROUP BY repo_id, cohort_month, m
 """
+
+SHARED_CONTRIBUTORS_SQL = _ACTION_LOG_CTE + """
+, bots AS (SELECT coalesce(canon, cntrb_id) AS identity FROM ident
+           WHERE cntrb_id IN (SELECT cntrb_id FROM contributors WHERE cntrb_type = 'Bot')),
+p AS (SELECT identity, repo_id, min(created_at) AS since FROM every
+      WHERE identity NOT IN (SELECT identity FROM bots) GROUP BY ALL),
+n AS (SELECT repo_id, count(*) AS n FROM p GROUP BY ALL)
+SELECT x.repo_id, y.repo_id AS other_repo_id, count(*) AS shared,
+  count(*) / (any_value(nx.n) + any_value(ny.n) - count(*)) AS similarity,
+  count(*) FILTER (WHERE x.since < y.since) AS started_here, count(*) FILTER (WHERE x.since > y.since) AS started_there
+FROM p x JOIN p y ON x.identity = y.identity AND x.repo_id < y.repo_id
+  JOIN n nx ON nx.repo_id = x.repo_id JOIN n ny ON ny.repo_id = y.repo_id
+GROUP BY x.repo_id, y.repo_id
+"""

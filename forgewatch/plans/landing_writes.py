@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgewatch.functions.current import latest_per_key
+from forgewatch.functions.current import dedupe_by_key, latest_per_key
+from forgewatch.functions.joins import broadcast_if_small
 from forgewatch.operators import landing
-from forgewatch.operators.identity import load_commits
+from forgewatch.operators.identity import load_commits, new_accounts, resolved_emails, unresolved_commit_emails
 from forgewatch.plans.versioned import apply_batch, read_current
+from forgewatch.sources.schemas import schema_of
 from forgewatch.sources.tables import Tables, as_tables
 
 
@@ -86,6 +88,43 @@ def append_commits(spark: SparkSession, base: str, batch_id: str, source, path=N
     return commits
 
 
+def land_accounts_batch(spark: SparkSession, base: str, batch_id: str, lookups: DataFrame) -> dict[str, DataFrame]:
+    """Store the accounts that profile lookups found for commit emails, and link their commits.
+
+    Works on the tables ``contributors``, ``contributor_aliases`` and ``commits`` under
+    ``base``. Every email found becomes an alias of its account, so a later run over the
+    same lookups adds nothing. Aliases are written last: a run that failed before them is repeated whole.
+    Returns the tables with ``unresolved``, the commit emails that no account is known for.
+    """
+    base = base.rstrip("/")
+
+    def stored():
+        tables = {name: read_current(spark, f"{base}/{name}") for name in ("contributors", "contributor_aliases", "commits")}
+        return Tables.of(spark, profile_lookups=lookups, **{
+            name: spark.createDataFrame([], schema_of(name)) if df is None else df for name, df in tables.items()})
+    t = stored()
+    emails = resolved_emails(t)
+    commit = ["repo_id", "cmt_commit_hash"]
+    linked = t.commits.filter(F.col("cmt_ght_author_id").isNull())
+    for column in ("cmt_author_email", "cmt_author_raw_email"):
+        found = broadcast_if_small(emails.select(F.col("email").alias(column), F.col("cntrb_id").alias("_found")))
+        linked = linked.join(found, column, "left").withColumn(
+            "cmt_ght_author_id", F.coalesce("cmt_ght_author_id", "_found")).drop("_found")
+    apply_batch(spark, f"{base}/commits", linked.filter(F.col("cmt_ght_author_id").isNotNull()).select(*t.commits.columns),
+                batch_id, lambda rows: dedupe_by_key(rows, [*commit, "cmt_filename"], ["cmt_ght_author_id"]), commit)
+    contributors = upsert_contributors_batch(spark, f"{base}/contributors", new_accounts(t), batch_id)
+
+    known = contributors.select("cntrb_id", F.col("cntrb_canonical").alias("canonical_email"))
+    aliases = emails.join(known, "cntrb_id", "left").select(
+        F.col("email").alias("alias_email"), "cntrb_id", F.coalesce("canonical_email", "email").alias("canonical_email"),
+        F.lit(1).alias("cntrb_active"), landing.ORDER_COL)
+    apply_batch(spark, f"{base}/contributor_aliases", aliases, batch_id,
+                lambda rows: dedupe_by_key(rows, ["alias_email"], [landing.ORDER_COL]), ["alias_email"])
+    t = stored()
+    return {"contributors": t.contributors, "contributor_aliases": t.contributor_aliases, "commits": t.commits,
+            "unresolved": unresolved_commit_emails(t)}
+
+
 def land_messages_batch(spark: SparkSession, base: str, batch_id: str, source, path=None) -> dict:
     """Merge landed messages into the message table and set orphans aside.
 
