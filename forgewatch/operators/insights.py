@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import math
 import zlib
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import current_issues, current_pull_requests, distinct_commits
 from forgewatch.functions.time import DEFAULT_AS_OF, to_date_lit
 from forgewatch.operators.activity import _first_actions
+from forgewatch.session import scratch_dir
 from forgewatch.sources.tables import as_tables
 
 METRICS = ("issues", "commits", "lines_added", "pull_requests", "new_contributors")
@@ -259,6 +261,7 @@ def confidence_band_insights(source, path=None, as_of=DEFAULT_AS_OF, training_da
 # --- stored insights ----------------------------------------------------------------------------
 
 INSIGHT_COLUMNS = ["repo_id", "metric", "field", "day", "value", "score"]
+_STORED = "repo_id BIGINT, metric STRING, field STRING, day DATE, value DOUBLE, score DOUBLE"
 
 
 def as_insights(anomalies: DataFrame, field: str = "value") -> DataFrame:
@@ -282,25 +285,60 @@ def retain_insights(old: DataFrame, new: DataFrame, as_of=DEFAULT_AS_OF, anomaly
     return both.join(top, ["repo_id", "metric"], "left_semi")
 
 
+def stored_insights(spark: SparkSession, base: str, before=None) -> DataFrame | None:
+    """What the last run stored under ``base`` (the last one before a date, if given); None without such a run."""
+    try:
+        runs = spark.read.schema(f"{_STORED}, as_of DATE").parquet(base)
+    except AnalysisException:
+        return None
+    if before is not None:
+        runs = runs.filter(F.col("as_of") < to_date_lit(before))
+    last = runs.agg(F.max("as_of")).first()[0]
+    return None if last is None else runs.filter(F.col("as_of") == F.lit(last)).drop("as_of")
+
+
+def refresh_insights(source, path=None, base: str | None = None, as_of=DEFAULT_AS_OF, training_days=1000,
+                     anomaly_days=14, keep_metrics=2) -> DataFrame:
+    """One insight run: merge the anomalies as of a day into the insights that the run before it stored.
+
+    Each run writes a folder of its own under ``base``, ``as_of=<day>``, so a run can be
+    repeated and earlier ones stay readable.
+    """
+    t = as_tables(source, path)
+    base = (base or scratch_dir(t.spark, "insights")).rstrip("/")
+    new = as_insights(metric_anomalies(t, None, as_of, training_days, anomaly_days=anomaly_days))
+    old = stored_insights(t.spark, base, before=as_of)
+    if old is None:
+        old = t.spark.createDataFrame([], _STORED)
+    target = f"{base}/as_of={date.fromisoformat(str(as_of)[:10])}"
+    retain_insights(old, new, as_of, anomaly_days, keep_metrics).select(*INSIGHT_COLUMNS).write.mode("overwrite").parquet(target)
+    return t.spark.read.schema(_STORED).parquet(target)
+
+
 def insight_refresh(source, path=None, as_of=DEFAULT_AS_OF, every_days=7, training_days=1000,
-                    anomaly_days=14, keep_metrics=2) -> DataFrame:
-    """One insight run: the anomalies found ``every_days`` earlier are the stored insights, and
-    those as of ``as_of`` are merged into them with :func:`retain_insights`.
+                    anomaly_days=14, keep_metrics=2, base: str | None = None) -> DataFrame:
+    """Insights after the runs of two dates that lie ``every_days`` apart, the second as of ``as_of``.
 
     Runs that are less than ``anomaly_days`` apart overlap, so the recent part of the
-    stored insights survives.
+    insights that the first run stored survives.
     """
     t = as_tables(source, path)
+    base = base or scratch_dir(t.spark, "insights")
     previous = datetime.fromisoformat(str(as_of)) - timedelta(days=every_days)
-    old = as_insights(metric_anomalies(t, None, str(previous.date()), training_days, anomaly_days=anomaly_days))
-    new = as_insights(metric_anomalies(t, None, as_of, training_days, anomaly_days=anomaly_days))
-    return retain_insights(old, new, as_of, anomaly_days, keep_metrics)
+    for day in (previous.date(), as_of):
+        insights = refresh_insights(t, None, base, str(day), training_days, anomaly_days, keep_metrics)
+    return insights
 
 
-def top_insights(source, path=None, repo_group_id=None, num_repos=6, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Insight points of up to ``num_repos`` repositories per group, newest insights first."""
+def top_insights(source, path=None, repo_group_id=None, num_repos=6, as_of=DEFAULT_AS_OF,
+                 base: str | None = None) -> DataFrame:
+    """Stored insight points of up to ``num_repos`` repositories per group, newest insights first.
+
+    Reads what :func:`refresh_insights` stored under ``base``; where nothing is stored, it runs once first.
+    """
     t = as_tables(source, path)
-    ins = insight_refresh(t, None, as_of).join(t.repos.select("repo_id", "repo_group_id"), "repo_id")
+    stored = stored_insights(t.spark, base) if base else None
+    ins = (refresh_insights(t, None, base, as_of) if stored is None else stored).join(t.repos.select("repo_id", "repo_group_id"), "repo_id")
     if repo_group_id is not None:
         ins = ins.filter(F.col("repo_group_id") == F.lit(repo_group_id))
     newest = ins.groupBy("repo_group_id", "repo_id").agg(F.max("day").alias("_newest"))

@@ -305,12 +305,19 @@ FROM s
 
 
 def repo_catalog(source, path=None, search="", page=None, page_size=None) -> DataFrame:
-    """Repo listing with group, language and all-time commit, issue and PR totals; searchable and paged."""
+    """Repo listing with group, language and all-time commit, issue and PR totals; searchable and paged.
+
+    Totals are computed for the repositories found, or those of the page, alone.
+    """
     t = as_tables(source, path)
-    repos = t.repos
+    repos, order = t.repos, [F.col("repo_name").asc_nulls_last(), F.col("repo_id").asc()]
     if search:
         s = str(search).lower()
         repos = repos.filter(F.lower("repo_name").contains(s) | F.lower("repo_git").contains(s))
+    if page_size is not None:
+        repos = repos.orderBy(*order).offset(int(page or 0) * int(page_size)).limit(int(page_size))
+    if search or page_size is not None:
+        t = t.scoped(repos=repos)
     commits = t.commits.groupBy("repo_id").agg(F.countDistinct("cmt_commit_hash").alias("commits"))
     issues = current_issues(t, ["repo_id"]).groupBy("repo_id").agg(F.count(F.lit(1)).alias("issues"))
     prs = t.pull_requests.groupBy("repo_id").agg(F.countDistinct("pull_request_id").alias("pull_requests"))
@@ -320,10 +327,7 @@ def repo_catalog(source, path=None, search="", page=None, page_size=None) -> Dat
                    F.coalesce("commits", zero).alias("commits"), F.coalesce("issues", zero).alias("issues"),
                    F.coalesce("pull_requests", zero).alias("pull_requests"),
                    F.regexp_replace(F.base64(F.encode("repo_git", "UTF-8")), r"[\r\n]", "").alias("url_b64")))
-    out = out.orderBy(F.col("repo_name").asc_nulls_last(), F.col("repo_id").asc())
-    if page_size is not None:
-        out = out.offset(int(page or 0) * int(page_size)).limit(int(page_size))
-    return out
+    return out.orderBy(*order)
 
 
 REPO_CATALOG_SQL = """

@@ -1,10 +1,9 @@
 """Derived reporting tables: commit rollups, repo totals and the marts refresh.
 
 ``commit_rollups`` computes the six weekly, monthly and annual tables (per repo
-and per repository group) in one pass: each commit file row is expanded into
-its three period starts and aggregated with ``GROUPING SETS`` over the repo
-and group levels, so the distinct file and hash counts of a group are exact
-(not sums of repo counts) and the commits are read once.
+and per repository group) without multiplying commit rows: each row is marked where
+its file or commit is the first of a period, marks are summed per day, and only these
+days are added up to periods. Distinct counts of a group are exact, not sums over repos.
 
 ``refresh_marts`` writes every mart partitioned by ``repo_group_id``; given the
 ids of changed repositories it recomputes only their groups and replaces those
@@ -16,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import current_issues, distinct_commits
@@ -25,7 +24,10 @@ from forgewatch.operators.identity import _AFFILIATION_CTE, affiliation_columns,
 from forgewatch.session import scratch_dir
 from forgewatch.sources.tables import Tables, as_tables
 
-GRAINS = ("week", "month", "year")
+#: The first day of the period that a date lies in.
+GRAINS = {"week": monday, "month": lambda day: F.trunc(day, "month"), "year": lambda day: F.trunc(day, "year")}
+#: What identifies an author's work in a repository group and in one of its repositories.
+LEVELS = {"group": ["repo_group_id", "email", "affiliation"], "repo": ["repo_group_id", "email", "affiliation", "repo_id"]}
 
 
 def attributed_commits(t: Tables, exclude: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
@@ -48,28 +50,45 @@ def attributed_commits(t: Tables, exclude: Sequence[str] = (), extra: Sequence[s
     return c
 
 
+def _first_sightings(rows: DataFrame, item: str, name: str) -> DataFrame:
+    """Add ``<name>_<level>_<grain>``: 1 where ``item`` occurs for the first time in its period, else 0.
+
+    Their sums are exact distinct counts. Rows are shuffled once for both levels and all grains.
+    """
+    for level, keys in LEVELS.items():
+        before = F.lag(F.struct("day")).over(Window.partitionBy(*keys, item).orderBy("day"))
+        rows = rows.withColumn("_before", before).withColumns({
+            f"{name}_{level}_{grain}": (F.col(item).isNotNull() & (
+                F.col("_before").isNull() | ~start(F.col("_before.day")).eqNullSafe(start(F.col("day"))))).cast("long")
+            for grain, start in GRAINS.items()}).drop("_before")
+    return rows
+
+
 def commit_rollups(source, path=None, exclude: Sequence[str] = ()) -> DataFrame:
     """Weekly, monthly and annual lines, files and patches per repo and per group, by email and affiliation.
 
     ``exclude`` lists emails and domain suffixes to leave out.
     """
     t = as_tables(source, path)
-    c = attributed_commits(t, exclude)
-    d = F.col("cmt_committer_date")
-    periods = F.array(F.struct(F.lit("week").alias("grain"), monday(d).alias("period_start")),
-                      F.struct(F.lit("month").alias("grain"), F.trunc(d, "month").alias("period_start")),
-                      F.struct(F.lit("year").alias("grain"), F.trunc(d, "year").alias("period_start")))
-    x = c.select("*", F.inline(periods)).withColumnRenamed("cmt_author_email", "email") \
-        .withColumnRenamed("cmt_author_affiliation", "affiliation")
-    dims = ["grain", "repo_group_id", "email", "affiliation", "period_start"]
-    g = x.groupingSets([[*dims, "repo_id"], dims], *dims, "repo_id").agg(
-        F.grouping("repo_id").alias("_g"),
-        F.sum("cmt_added").cast("long").alias("added"), F.sum("cmt_removed").cast("long").alias("removed"),
-        F.sum("cmt_whitespace").cast("long").alias("whitespace"),
-        F.countDistinct("cmt_filename").alias("files"), F.countDistinct("cmt_commit_hash").alias("patches"))
-    return g.select(F.when(F.col("_g") == 1, "group").otherwise("repo").alias("level"), "grain", "repo_id",
-                    "repo_group_id", "email", "affiliation", "period_start", "added", "removed", "whitespace",
-                    "files", "patches")
+    c = attributed_commits(t, exclude).withColumnsRenamed({
+        "cmt_author_email": "email", "cmt_author_affiliation": "affiliation", "cmt_committer_date": "day"})
+    lines = {"added": "cmt_added", "removed": "cmt_removed", "whitespace": "cmt_whitespace"}
+    author, columns = LEVELS["repo"], [f"{level}_{grain}" for level in LEVELS for grain in GRAINS]
+
+    commits = _first_sightings(c, "cmt_filename", "files").groupBy(*author, "day", "cmt_commit_hash").agg(
+        *[F.sum(F.col(column).cast("long")).alias(name) for name, column in lines.items()],
+        *[F.sum(f"files_{x}").alias(f"files_{x}") for x in columns])
+    days = _first_sightings(commits, "cmt_commit_hash", "patches").groupBy(*author, "day").agg(
+        *[F.sum(name).alias(name) for name in (*lines, *[f"{kind}_{x}" for kind in ("files", "patches") for x in columns])])
+
+    periods = F.array(*[F.struct(
+        F.lit(level).alias("level"), F.lit(grain).alias("grain"), start(F.col("day")).alias("period_start"),
+        F.when(F.lit(level == "repo"), F.col("repo_id")).alias("_repo"),
+        F.col(f"files_{level}_{grain}").alias("files"), F.col(f"patches_{level}_{grain}").alias("patches"))
+        for level in LEVELS for grain, start in GRAINS.items()])
+    return days.select("repo_group_id", "email", "affiliation", *lines, F.inline(periods)).groupBy(
+        "level", "grain", F.col("_repo").alias("repo_id"), "repo_group_id", "email", "affiliation", "period_start").agg(
+        *[F.sum(name).alias(name) for name in (*lines, "files", "patches")])
 
 
 COMMIT_ROLLUPS_SQL = """
