@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from forgewatch.llm.language_id import LanguageFilter, document_languages, ngrams
+from forgewatch.llm.language_id import MIN_RELATIVE_SHARE, MIN_SHARE, LanguageFilter, document_languages, ngrams
 
 
 def test_held_out_accuracy(spark, sf_small):
@@ -38,3 +41,27 @@ def test_odd_rows(spark, workdir):
     spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("lang", F.lit(None).cast("string")) \
         .write.parquet(f"{workdir}/plain/documents.parquet")
     assert {r.lang_pred for r in document_languages(spark, f"{workdir}/plain").collect()} == {"und"}
+
+
+def test_equals_plain_sets_of_ngrams(spark, sf_tiny):
+    rows = spark.read.parquet(f"{sf_tiny}/documents.parquet").select("doc_id", "text", "lang").collect()
+    holders, sizes = {}, Counter()
+    for r in rows:
+        if r.lang is not None and r.text is not None and zlib.crc32(str(r.doc_id).encode()) % 4 != 2:
+            sizes[r.lang] += 1
+            holders.setdefault(r.lang, Counter()).update(set(ngrams(r.text.lower()).tolist()))
+    share = {lang: {g: n / sizes[lang] for g, n in grams.items() if n / sizes[lang] >= MIN_SHARE} for lang, grams in holders.items()}
+    most = Counter()
+    for grams in share.values():
+        for g, s in grams.items():
+            most[g] = max(most[g], s)
+    owned = {lang: {g for g, s in grams.items() if s >= MIN_RELATIVE_SHARE * most[g]} for lang, grams in share.items()}
+
+    found = {r.doc_id: r for r in document_languages(spark, sf_tiny).collect()}
+    assert len(found) == len(rows)
+    for r in rows:
+        grams = ngrams((r.text or "").lower()).tolist()
+        hits = {lang: sum(g in own for g in grams) for lang, own in owned.items()}
+        if len(grams) >= 100:  # in short texts the filters' false hits may weigh more than the expected ones
+            assert found[r.doc_id].lang_pred == max(hits, key=hits.get)
+            assert abs(found[r.doc_id].score - max(hits.values()) / sum(hits.values())) < 0.05

@@ -33,3 +33,15 @@ def test_null_and_repeated_ids_and_empty_tables(spark, workdir):
     assert by_id[2].size == 16 and by_id[2].text_crc32 == 0
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{workdir}/none/documents.parquet")
     assert document_shards(spark, f"{workdir}/none").count() == 0
+
+
+def test_equals_a_plain_cut_of_the_sorted_rows(spark):
+    sizes = [(None, 40), (None, 40), (3, 9000), *[(i % 50, 16 + i * i % 700) for i in range(400)]]
+    got = cut_shards(spark.createDataFrame(sizes, "doc_id long, size long").repartition(5), 7, ["doc_id", "size"], "size")
+    total, before, expected, filled = sum(s for _, s in sizes), 0, [], {}
+    for doc_id, size in sorted(sizes, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
+        shard = min(6, (2 * before + size) * 7 // (2 * total))
+        expected.append((doc_id, size, shard, filled.setdefault(shard, 0)))
+        filled[shard] += 1
+        before += size
+    assert sorted(((r.doc_id, r.size, r.shard, r.slot) for r in got.collect()), key=repr) == sorted(expected, key=repr)
