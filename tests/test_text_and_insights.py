@@ -7,6 +7,7 @@ import datetime as dt
 
 from forgewatch.operators.identity import merge_resolved_profiles
 from forgewatch.operators.insights import retain_insights
+from forgewatch.operators import text
 from forgewatch.operators.text import clean_messages
 from forgewatch.sources.schemas import SCHEMAS
 from forgewatch.sources.tables import Tables
@@ -69,3 +70,16 @@ def test_merge_resolved_profiles(spark):
     assert {(r.alias_email, r.canonical_email) for r in out["aliases"].collect()} == {
         ("old@x.io", "ann@x.io"), ("ann@work.io", "ann@x.io")}
     assert [r.email for r in out["unresolved"].collect()] == ["ghost@y.io"]
+
+
+def test_sentiment_shift_compares_the_last_period_with_the_mean_of_earlier_ones(spark, monkeypatch):
+    trends = spark.sql("""SELECT * FROM VALUES
+        (1L, DATE '2026-03-01', 0.6D, 0.5D), (1L, DATE '2026-01-01', 0.2D, 0.0D), (1L, DATE '2026-02-01', 0.4D, 0.0D),
+        (2L, DATE '2026-01-01', 0.5D, 0.5D) AS t(repo_id, period_start, positive_ratio, negative_ratio)""")
+    monkeypatch.setattr(text, "message_trends", lambda source, path: trends)
+    got = {r.repo_id: r for r in text.sentiment_shifts(None).collect()}
+    # (0.6 - 0.3) / 0.3 is a rise of 100 percent; no change can be given against a mean of 0 or without earlier periods.
+    assert str(got[1].last_period) == "2026-03-01" and abs(got[1].positive_change_pct - 100) < 1e-9
+    assert got[1].negative_change_pct is None or got[1].negative_change_pct != got[1].negative_change_pct
+    assert got[2].positive_change_pct is None or got[2].positive_change_pct != got[2].positive_change_pct
+    assert list(got[2].outlier_periods) == []
