@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import current_issues, distinct_commits
+from forgewatch.functions.joins import broadcast_if_small
 from forgewatch.functions.time import monday, to_date_lit, year_bounds
 from forgewatch.operators.identity import _AFFILIATION_CTE, affiliation_columns, canonical_email_columns
 from forgewatch.session import scratch_dir
@@ -30,11 +31,13 @@ GRAINS = {"week": monday, "month": lambda day: F.trunc(day, "month"), "year": la
 LEVELS = {"group": ["repo_group_id", "email", "affiliation"], "repo": ["repo_group_id", "email", "affiliation", "repo_id"]}
 
 
-def attributed_commits(t: Tables, exclude: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+def attributed_commits(t: Tables, exclude: Sequence[str] = (), extra: Sequence[str] = (),
+                       group_exclusions: DataFrame | None = None) -> DataFrame:
     """Distinct commits with canonical author email, author affiliation and repo group.
 
     ``exclude`` lists emails (``bot@example.org``) and domain suffixes (``example.org``)
-    whose commits are left out; commits without an email stay.
+    whose commits are left out; commits without an email stay. ``group_exclusions`` holds
+    such entries for single repository groups, as ``repo_group_id`` and ``entry``.
     """
     cols = ["repo_id", "cmt_commit_hash", "cmt_filename", "cmt_added", "cmt_removed", "cmt_whitespace",
             "cmt_author_email", "cmt_author_date", "cmt_committer_date", *extra]
@@ -47,6 +50,10 @@ def attributed_commits(t: Tables, exclude: Sequence[str] = (), extra: Sequence[s
         name = entry.strip().lower()
         found = email.endswith(name) if name.find("@") <= 0 else email == name
         c = c.filter(email.isNull() | ~found)
+    if group_exclusions is not None:
+        lists = group_exclusions.groupBy("repo_group_id").agg(F.collect_set(F.lower(F.trim("entry"))).alias("_entries"))
+        found = F.exists("_entries", lambda e: F.when(F.instr(e, "@") > 1, email == e).otherwise(email.endswith(e)))
+        c = c.join(broadcast_if_small(lists), "repo_group_id", "left").filter(~F.coalesce(found, F.lit(False))).drop("_entries")
     return c
 
 
@@ -64,13 +71,14 @@ def _first_sightings(rows: DataFrame, item: str, name: str) -> DataFrame:
     return rows
 
 
-def commit_rollups(source, path=None, exclude: Sequence[str] = ()) -> DataFrame:
+def commit_rollups(source, path=None, exclude: Sequence[str] = (), group_exclusions: DataFrame | None = None) -> DataFrame:
     """Weekly, monthly and annual lines, files and patches per repo and per group, by email and affiliation.
 
-    ``exclude`` lists emails and domain suffixes to leave out.
+    ``exclude`` lists emails and domain suffixes to leave out, ``group_exclusions`` those of
+    single repository groups (see :func:`attributed_commits`).
     """
     t = as_tables(source, path)
-    c = attributed_commits(t, exclude).withColumnsRenamed({
+    c = attributed_commits(t, exclude, group_exclusions=group_exclusions).withColumnsRenamed({
         "cmt_author_email": "email", "cmt_author_affiliation": "affiliation", "cmt_committer_date": "day"})
     lines = {"added": "cmt_added", "removed": "cmt_removed", "whitespace": "cmt_whitespace"}
     author, columns = LEVELS["repo"], [f"{level}_{grain}" for level in LEVELS for grain in GRAINS]
@@ -223,14 +231,16 @@ def _empty_partitions(df: DataFrame, target: str, groups: Sequence[int]) -> None
                 f"{target}/repo_group_id={group}")
 
 
-def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None) -> dict[str, str]:
+def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None,
+                  group_exclusions: DataFrame | None = None) -> dict[str, str]:
     """Write the derived tables under ``out_dir``, each partitioned by repo group.
 
     The commit rollups are written as six tables, ``commit_rollups/<level>_<grain>``
     (repo and group level by week, month and year). With ``repo_ids`` only the
     groups holding those repositories, now or at the last refresh, are recomputed and
     their partitions replaced (dynamic partition overwrite); a group that has no rows left gets an
-    empty partition, and other partitions are left as they are. Returns the folder of each table.
+    empty partition, and other partitions are left as they are. ``group_exclusions`` keeps
+    authors out of the rollups of single groups (see :func:`attributed_commits`). Returns the folder of each table.
     """
     from forgewatch.operators.activity import contributor_actions
     from forgewatch.operators.commits import daily_commit_counts
@@ -244,7 +254,7 @@ def refresh_marts(source, path=None, out_dir: str | None = None, repo_ids=None)
     former = [] if repo_ids is None else _former_groups(spark, out_dir, repo_ids)
     scope = t if repo_ids is None else _restrict(t, repo_ids, former)
     groups = scope.repos.select("repo_id", "repo_group_id")
-    rollups = cut_lineage(commit_rollups(scope))
+    rollups = cut_lineage(commit_rollups(scope, group_exclusions=group_exclusions))
     marts = {f"commit_rollups/{level}_{grain}": rollups.filter((F.col("level") == level) & (F.col("grain") == grain))
              .drop("level", "grain") for level in ("repo", "group") for grain in GRAINS}
     marts.update({

@@ -62,6 +62,19 @@ def test_exclusions_keep_commits_without_email(spark, sf_tiny):
     assert commit_rollups(t, exclude=["x@y.z", "q.io"]).count() == commit_rollups(t).count() > 0
 
 
+def test_exclusions_of_a_group_leave_other_groups_alone(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    before = commit_rollups(t).filter("level = 'group' AND grain = 'year'").select("repo_group_id", "email").distinct()
+    rows = {(r.repo_group_id, r.email) for r in before.collect()}
+    email = max({e for _, e in rows if e}, key=lambda e: sum(other == e for _, other in rows))
+    group = min(g for g, e in rows if e == email)
+    domain = next(e for g, e in sorted(rows, key=repr) if e and g != group).split("@")[1]
+    entries = spark.createDataFrame([(group, f" {email.upper()}"), (group, domain), (-1, email)], "repo_group_id long, entry string")
+    after = commit_rollups(t, group_exclusions=entries).filter("level = 'group' AND grain = 'year'")
+    kept = {(g, e) for g, e in rows if g != group or not e or not (e.lower() == email or e.lower().endswith(domain))}
+    assert {(r.repo_group_id, r.email) for r in after.collect()} == kept and len(kept) < len(rows)
+
+
 def test_repo_lists_with_quotes_and_bad_ids(spark, workdir):
     with open(f"{workdir}/groups.csv", "w") as f:
         f.write('repo_group_id,repo_group_name\n1,"Acme, Inc"\nx7,Bad\n2,Plain\n')
