@@ -22,3 +22,7 @@ def test_versions_are_compared_in_many_tasks(spark, sf_tiny):
     t = Tables(spark, sf_tiny)
     used = deps.resolve_dependency_versions(deps.extract_manifest_deps(t).limit(50), t.package_releases)
     assert _plan(used).count("REPARTITION_BY_NUM") >= 2
+
+
+def test_manifests_are_parsed_in_many_tasks(spark, sf_tiny):
+    assert _tasks(deps.extract_manifest_deps(spark, sf_tiny)) > 1
