@@ -26,3 +26,7 @@ def test_versions_are_compared_in_many_tasks(spark, sf_tiny):
 
 def test_manifests_are_parsed_in_many_tasks(spark, sf_tiny):
     assert _tasks(deps.extract_manifest_deps(spark, sf_tiny)) > 1
+
+
+def test_manifests_are_parsed_once_for_libyears(spark, sf_tiny):
+    assert "ArrowEvalPython" not in _plan(deps.compute_libyear(spark, sf_tiny))
