@@ -30,3 +30,7 @@ def test_manifests_are_parsed_in_many_tasks(spark, sf_tiny):
 
 def test_manifests_are_parsed_once_for_libyears(spark, sf_tiny):
     assert "ArrowEvalPython" not in _plan(deps.compute_libyear(spark, sf_tiny))
+
+
+def test_libyears_are_computed_once_for_their_means(spark, sf_tiny):
+    assert "package_releases" not in _plan(deps.libyear_summary(spark, sf_tiny))
