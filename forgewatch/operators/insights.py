@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgewatch.functions.current import current_issues, current_pull_requests, distinct_commits
+from forgewatch.functions.joins import spread
 from forgewatch.functions.time import DEFAULT_AS_OF, to_date_lit
 from forgewatch.operators.activity import _first_actions
-from forgewatch.session import scratch_dir
+from forgewatch.session import cut_lineage, scratch_dir
 from forgewatch.sources.tables import as_tables
 
 METRICS = ("issues", "commits", "lines_added", "pull_requests", "new_contributors")
@@ -148,26 +149,33 @@ def _grow(pts: np.ndarray, d: int, limit: int, rng, splits: list, leaves: list)
 
 
 def _forest_group(contamination: float, anomaly_days: int, trees: int):
+    """Flag the outlying recent days of one series, or of every metric of a repository's rows of the daily matrix.
+
+    Days without activity, or with a single item, are never flagged, so a series whose recent
+    days are all of that kind needs no forest.
+    """
+    def flagged(repo_id: int, metric: str, days: pd.Series, v: np.ndarray) -> pd.DataFrame:
+        recent = np.zeros(len(v), dtype=bool)
+        recent[-anomaly_days:] = True
+        recent &= (v != 0) & (v != 1)
+        scores = np.zeros(len(v))
+        if recent.any():
+            scores = isolation_scores(v, trees=trees, seed=zlib.crc32(f"{repo_id}/{metric}".encode()))
+            recent &= scores > np.percentile(scores, 100.0 * (1.0 - contamination))
+        return pd.DataFrame({"repo_id": repo_id, "metric": metric, "day": days[recent], "value": v[recent], "score": scores[recent]})
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
-        key = f"{int(pdf['repo_id'].iloc[0])}/{pdf['metric'].iloc[0]}".encode()
-        scores = isolation_scores(pdf["value"].to_numpy(), trees=trees, seed=zlib.crc32(key))
-        threshold = np.percentile(scores, 100.0 * (1.0 - contamination))
-        recent = np.zeros(len(pdf), dtype=bool)
-        recent[-anomaly_days:] = True
-        v = pdf["value"].to_numpy()
-        flagged = recent & (scores > threshold) & (v != 0) & (v != 1)
-        out = pdf.loc[flagged, ["repo_id", "metric", "day", "value"]].copy()
-        out["score"] = scores[flagged]
-        return out
+        series = {pdf["metric"].iloc[0]: "value"} if "metric" in pdf else {m: m for m in METRICS}
+        return pd.concat([flagged(int(pdf["repo_id"].iloc[0]), metric, pdf["day"], pdf[column].to_numpy())
+                          for metric, column in series.items()])
     return fit
 
 
 def metric_anomalies(source, path=None, as_of=DEFAULT_AS_OF, training_days=1000, contamination=0.1,
                      anomaly_days=14, trees=100) -> DataFrame:
     """Outlying recent days of each repo's daily metrics, from an isolation forest per series."""
-    series = metric_series(daily_metric_matrix(source, path, as_of, training_days))
-    return series.groupBy("repo_id", "metric").applyInPandas(
+    return spread(daily_metric_matrix(source, path, as_of, training_days), "repo_id").groupBy("repo_id").applyInPandas(
         _forest_group(contamination, anomaly_days, trees),
         "repo_id long, metric string, day date, value long, score double")
 
@@ -306,7 +314,7 @@ def refresh_insights(source, path=None, base: str | None = None, as_of=DEFAULT_A
     """
     t = as_tables(source, path)
     base = (base or scratch_dir(t.spark, "insights")).rstrip("/")
-    new = as_insights(metric_anomalies(t, None, as_of, training_days, anomaly_days=anomaly_days))
+    new = cut_lineage(as_insights(metric_anomalies(t, None, as_of, training_days, anomaly_days=anomaly_days)))
     old = stored_insights(t.spark, base, before=as_of)
     if old is None:
         old = t.spark.createDataFrame([], _STORED)

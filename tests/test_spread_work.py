@@ -34,3 +34,19 @@ def test_manifests_are_parsed_once_for_libyears(spark, sf_tiny):
 
 def test_libyears_are_computed_once_for_their_means(spark, sf_tiny):
     assert "package_releases" not in _plan(deps.libyear_summary(spark, sf_tiny))
+
+
+def test_anomalies_are_computed_once_per_run(spark, sf_tiny, monkeypatch):
+    plans, retain = [], insights.retain_insights
+    monkeypatch.setattr(insights, "retain_insights", lambda old, new, *a: plans.append(_plan(new)) or retain(old, new, *a))
+    insights.refresh_insights(spark, sf_tiny, training_days=60)
+    assert len(plans) == 1 and "InPandas" not in plans[0]
+
+
+def test_forests_of_a_repository_equal_those_of_its_series():
+    days = pd.date_range("2024-01-01", periods=300).date
+    random = np.random.default_rng(3)
+    matrix = pd.DataFrame({"repo_id": 7, "day": days} | {m: random.poisson(k, 300) for k, m in enumerate(insights.METRICS)})
+    fit = insights._forest_group(0.1, 14, 20)
+    single = pd.concat([fit(matrix[["repo_id", "day", m]].rename(columns={m: "value"}).assign(metric=m)) for m in insights.METRICS])
+    assert len(single) and fit(matrix).equals(single)
