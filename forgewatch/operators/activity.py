@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forgewatch.functions.current import (current_issues, current_messages, current_pull_requests,
                                           distinct_commits, distinct_events, lower_trim)
+from forgewatch.functions.joins import spread
 from forgewatch.functions.ranking import number_within
 from forgewatch.functions.time import (DEFAULT_AS_OF, DEFAULT_BEGIN, DEFAULT_END, bucket, check_period,
                                        in_range, to_date_lit, to_ts_lit)
@@ -257,19 +258,36 @@ def shared_contributors(source, path=None) -> DataFrame:
     """Pairs of repositories with people in common, how similar their people are, and where these acted first.
 
     Bots are left out. The log is reduced to one row per person and repository before any
-    pairs are made, and pairs are summed in each task before they are shuffled.
+    pairs are made. Each pair is counted with its smaller repository, where all its people
+    meet: a person's other repositories travel there as lists, which take a fraction of the
+    room of single pairs, and large repositories are spread over their partners.
     """
     t = as_tables(source, path)
     bots = (t.contributors.filter(F.col("cntrb_type") == "Bot").select("cntrb_id").distinct()
             .join(canonical_identity(t), "cntrb_id").select(F.coalesce("canon", "cntrb_id").alias("identity")))
     people = cut_lineage(_identity_log(t, kinds=None).filter(F.col("repo_id").isNotNull()).groupBy("identity", "repo_id").agg(
         F.min("created_at").alias("since")).join(bots, "identity", "left_anti"))
-    there = people.select("identity", F.col("repo_id").alias("other_repo_id"), F.col("since").alias("_there"))
-    pairs = people.join(there, "identity").filter(F.col("repo_id") < F.col("other_repo_id")).groupBy(
-        "repo_id", "other_repo_id").agg(
-        F.count("*").alias("shared"), F.count_if(F.col("since") < F.col("_there")).alias("started_here"),
-        F.count_if(F.col("since") > F.col("_there")).alias("started_there"))
     size = people.groupBy("repo_id").agg(F.count("*").alias("_size"))
+    theirs = people.join(size, "repo_id").groupBy("identity").agg(
+        F.sort_array(F.collect_list(F.struct("_size", "repo_id", "since"))).alias("_repos"))
+    here = theirs.select("_repos", F.posexplode("_repos").alias("_at", "_here"))
+
+    def larger(when):
+        rest = F.slice("_repos", F.col("_at") + 2, F.size("_repos"))
+        return F.transform(F.filter(rest, lambda r: when(F.col("_here.since"), r["since"])), lambda r: r["repo_id"])
+
+    lists = spread(here.filter(F.col("_at") < F.size("_repos") - 1).select(
+        F.col("_here.repo_id").alias("_one"), larger(lambda a, b: a < b).alias("_before"), larger(lambda a, b: a > b).alias("_after"),
+        larger(lambda a, b: a == b).alias("_same")), "_one")
+    others = F.concat(*[F.transform(c, lambda r: F.struct(r.alias("_two"), F.lit(n).alias("_order")))
+                        for c, n in (("_before", -1), ("_after", 1), ("_same", 0))])
+    counted = lists.select("_one", F.explode(others).alias("_other")).select("_one", "_other.*").groupBy("_one", "_two").agg(
+        F.count("*").alias("shared"), F.count_if(F.col("_order") < 0).alias("_first"), F.count_if(F.col("_order") > 0).alias("_second"))
+    in_order = F.col("_one") < F.col("_two")
+    pairs = counted.select(
+        F.least("_one", "_two").alias("repo_id"), F.greatest("_one", "_two").alias("other_repo_id"), "shared",
+        F.when(in_order, F.col("_first")).otherwise(F.col("_second")).alias("started_here"),
+        F.when(in_order, F.col("_second")).otherwise(F.col("_first")).alias("started_there"))
     other = size.select(F.col("repo_id").alias("other_repo_id"), F.col("_size").alias("_other_size"))
     either = F.col("_size") + F.col("_other_size") - F.col("shared")
     return pairs.join(size, "repo_id").join(other, "other_repo_id").select(

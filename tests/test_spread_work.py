@@ -50,3 +50,8 @@ def test_forests_of_a_repository_equal_those_of_its_series():
     fit = insights._forest_group(0.1, 14, 20)
     single = pd.concat([fit(matrix[["repo_id", "day", m]].rename(columns={m: "value"}).assign(metric=m)) for m in insights.METRICS])
     assert len(single) and fit(matrix).equals(single)
+
+
+def test_pairs_of_repositories_are_not_shuffled_one_by_one(spark, sf_tiny):
+    plan = _plan(activity.shared_contributors(spark, sf_tiny))
+    assert "hashpartitioning(_one" in plan and "hashpartitioning(repo_id#" not in plan.split("explode")[0].split("_two")[-1]
