@@ -55,3 +55,7 @@ def test_forests_of_a_repository_equal_those_of_its_series():
 def test_pairs_of_repositories_are_not_shuffled_one_by_one(spark, sf_tiny):
     plan = _plan(activity.shared_contributors(spark, sf_tiny))
     assert "hashpartitioning(_one" in plan and "hashpartitioning(repo_id#" not in plan.split("explode")[0].split("_two")[-1]
+
+
+def test_messages_are_cleaned_in_many_tasks(spark, sf_tiny):
+    assert _tasks(text.clean_messages(spark, sf_tiny)) > 1
