@@ -19,9 +19,10 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 BANDS, BAND_ROWS = 30, 5
 #: Centres that a bucket gets in turn, as long as its documents are not all in one group and new links turn up.
 ROUNDS = 6
-#: A shingle is common from about this many documents on, estimated from a sample that holds it at least SEEN times.
-#: The sample has SAMPLED documents, or SAMPLED_SHARE of all if that is more, so it misses few in a corpus of any size.
-COMMON, SAMPLED, SAMPLED_SHARE, SEEN = 100, 20_000, 0.02, 3
+#: A shingle is common from this many documents on.
+COMMON = 100
+#: Bytes of text whose shingles are counted together.
+COUNTED = 32 << 20
 #: Shingles that two documents must share among their rarest ones before their whole sets are compared.
 SHARED = 4
 #: Documents in a block of those that consist of common shingles.
@@ -88,10 +89,11 @@ def _rarest(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.
     """
     need = -(-len(shingles) * percent // 100)
     length = len(shingles) - need + min(SHARED, need)
+    codes = shingles.astype(np.uint32)
     if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        shingles = shingles[common[at] != shingles]
-    return shingles[:length].astype(np.uint32).view(np.int32), len(shingles) < length
+        at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+        codes = codes[common[at] != codes]
+    return codes[:length].view(np.int32), len(codes) < length
 
 
 def _sketches(words: int, percent: int, common: np.ndarray):
@@ -122,14 +124,43 @@ def _sets(words: int):
     return run
 
 
+def _counts(words: int, parts: int):
+    """How many texts of a batch hold each shingle, one row for each of ``parts`` equal ranges of codes."""
+    starts = np.arange(1, parts, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words).astype(np.uint32) for text in batch.column("text")]
+            codes, held = np.unique(np.concatenate([np.empty(0, np.uint32), *sets]), return_counts=True)
+            ends = [0, *np.searchsorted(codes, starts.astype(np.uint32)), len(codes)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(parts), pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes.view(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(held.astype(np.int32)))],
+                ["part", "codes", "held"])
+    return run
+
+
+def _often(table: pa.Table) -> pa.Table:
+    """The codes that COMMON documents hold, of one range."""
+    codes, held = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("codes", "held"))
+    order = np.argsort(codes, kind="stable")
+    codes, held = codes[order], held[order]
+    firsts = np.flatnonzero(np.diff(codes, prepend=codes[:1] - 1)) if len(codes) else np.empty(0, np.int64)
+    totals = np.add.reduceat(held.astype(np.int64), firsts) if len(codes) else firsts
+    return pa.table({"code": pa.array(codes[firsts[totals >= COMMON]], pa.int32())})
+
+
 def _common_shingles(rows: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of shingles that many documents hold, by a sample. They decide the cost of a comparison, not its result."""
-    share = min(1.0, max(SAMPLED_SHARE, SAMPLED / max(1, rows.count())))
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    found = sample.mapInArrow(_sets(words), "doc_id long, shingles array<long>").select(
-        F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("_n")).filter(
-        F.col("_n") >= max(SEEN, COMMON * share)).select("shingle").toArrow()
-    return np.sort(found.column("shingle").to_numpy().view(np.uint64))
+    """Sorted codes of the shingles that at least COMMON documents hold, counted in all documents.
+
+    A code is the low half of a shingle's hash, by which documents are joined later. The
+    codes are dealt by range, so each task counts a bounded part of them.
+    """
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = rows.mapInArrow(_counts(words, 1 + size // COUNTED), "part int, codes array<int>, held array<int>")
+    found = counts.groupBy("part").applyInArrow(_often, "code int").toArrow()
+    return np.sort(found.column("code").to_numpy().view(np.uint32))
 
 
 def _labelled(docs: DataFrame, groups: DataFrame | None) -> DataFrame:

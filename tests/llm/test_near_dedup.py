@@ -130,3 +130,13 @@ def test_odd_tables(spark):
     if not os.path.isdir(folder):
         pytest.skip("no odd-row tables")
     assert near_duplicates(spark, folder).count() == spark.read.parquet(f"{folder}/documents.parquet").count()
+
+
+def test_common_shingles_are_counted_in_all_documents(spark):
+    """Words invented for the test: some are in exactly as many of 30,000 texts as make a shingle common, others in one less."""
+    n = near_dedup.COMMON
+    rows = spark.range(30_000).selectExpr("id AS doc_id", f"""CASE
+        WHEN id < {40 * n} THEN concat('often', id % 40) WHEN id < {40 * n} + 40 * {n - 1} THEN concat('seldom', id % 40)
+        ELSE concat('once', id) END AS text""")
+    want = np.sort(np.concatenate([shingle_set(f"often{i}", 4) for i in range(40)]).astype(np.uint32))
+    assert near_dedup._common_shingles(rows, 4).tolist() == want.tolist()
