@@ -59,3 +59,11 @@ def test_pairs_of_repositories_are_not_shuffled_one_by_one(spark, sf_tiny):
 
 def test_messages_are_cleaned_in_many_tasks(spark, sf_tiny):
     assert _tasks(text.clean_messages(spark, sf_tiny)) > 1
+
+
+def test_frequent_terms_equal_plain_counts(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    counts = text.repo_term_counts(t, n_max=3).filter("term is not null")
+    want = counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total")).filter("df >= 4")
+    got = text._frequent_terms(text._comments(t), 3, 4)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and want.filter("term like '% % %'").count()
