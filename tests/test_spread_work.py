@@ -67,3 +67,10 @@ def test_frequent_terms_equal_plain_counts(spark, sf_tiny):
     want = counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total")).filter("df >= 4")
     got = text._frequent_terms(text._comments(t), 3, 4)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and want.filter("term like '% % %'").count()
+
+
+def test_vectors_hold_values_at_their_places(spark):
+    comments = spark.createDataFrame([(1,), (2,)], "repo_id long")
+    weights = spark.createDataFrame([(1, 2, 0.5), (1, 0, 1.5)], "repo_id long, idx int, w double")
+    got = {r.repo_id: r.vector for r in text._repo_vectors(comments, weights, 4).collect()}
+    assert got == {1: [1.5, 0.0, 0.5, 0.0], 2: [0.0] * 4}
