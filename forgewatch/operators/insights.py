@@ -11,8 +11,10 @@ Student t quantile is computed once per distinct series length on the driver
 
 from __future__ import annotations
 
+import functools
 import math
 import zlib
+from bisect import bisect_left
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -100,7 +102,8 @@ def metric_series(matrix: DataFrame) -> DataFrame:
 
 # --- isolation forest (small, seeded, NumPy) ---------------------------------------------------
 
-def _avg_path(n: float) -> float:
+@functools.lru_cache(maxsize=100_000)
+def _avg_path(n: int) -> float:
     """Average path length of an unsuccessful search in a binary search tree of n points."""
     if n <= 1:
         return 0.0
@@ -113,7 +116,7 @@ def isolation_scores(values: np.ndarray, trees: int = 100, sample: int = 256, se
     """Anomaly scores in (0, 1] of one-dimensional ``values``; larger is more anomalous.
 
     In one dimension a tree is a sorted list of split points with a depth per
-    leaf interval, so each tree is grown on its sample only and every value is
+    leaf interval, so each tree is grown on its sample only and every distinct value is
     placed with one ``searchsorted``.
     """
     x = np.asarray(values, dtype=float)
@@ -123,29 +126,42 @@ def isolation_scores(values: np.ndarray, trees: int = 100, sample: int = 256, se
     rng = np.random.default_rng(seed)
     psi = min(sample, n)
     limit = int(math.ceil(math.log2(max(psi, 2))))
-    depth = np.zeros(n)
+    distinct, place = np.unique(x, return_inverse=True)
+    depth = np.zeros(len(distinct))
     for _ in range(trees):
-        splits: list[float] = []
-        leaves: list[float] = []
-        _grow(np.sort(x[rng.choice(n, psi, replace=False)]), 0, limit, rng, splits, leaves)
-        depth += np.asarray(leaves)[np.searchsorted(np.asarray(splits), x, side="right")]
-    return np.power(2.0, -(depth / trees) / _avg_path(psi))
-
-
-def _grow(pts: np.ndarray, d: int, limit: int, rng, splits: list, leaves: list) -> None:
-    """In-order growth: leaf depths left to right, with the split between each pair of leaves."""
-    if len(pts) == 0:
-        leaves.append(float(d))
-        return
-    lo, hi = pts[0], pts[-1]
-    if d >= limit or len(pts) <= 1 or lo == hi:
-        leaves.append(d + _avg_path(len(pts)))
-        return
-    split = rng.uniform(lo, hi)
-    k = int(np.searchsorted(pts, split, side="left"))
-    _grow(pts[:k], d + 1, limit, rng, splits, leaves)
-    splits.append(split)
-    _grow(pts[k:], d + 1, limit, rng, splits, leaves)
+        splits, leaves = _grow(np.sort(x[rng.choice(n, psi, replace=False)]), limit, rng)
+        depth += np.asarray(leaves)[np.searchsorted(np.asarray(splits), distinct, side="right")]
+    return np.power(2.0, -(depth / trees) / _avg_path(psi))[place]
+
+
+def _grow(sample: np.ndarray, limit: int, rng) -> tuple[list[float], list[float]]:
+    """Split points and leaf depths of a tree over a sorted sample, both from left to right.
+
+    Single draws are slow, so a tree draws as many numbers as it can need at once. The
+    generator then goes back and past those that were used.
+    """
+    if sample[0] == sample[-1]:
+        return [], [_avg_path(len(sample))]
+    before = rng.bit_generator.state
+    draws = rng.random(len(sample)).tolist()
+    pts, splits, leaves = sample.tolist(), [], []
+    waiting: list[tuple[float, int, int, int]] = []  # right-hand sides: split before them, start, end, depth
+    start, end, depth, used = 0, len(pts), 0, 0
+    while True:
+        while depth < limit and end - start > 1 and pts[start] != pts[end - 1]:
+            split = pts[start] + (pts[end - 1] - pts[start]) * draws[used]
+            middle = bisect_left(pts, split, start, end)
+            used, depth = used + 1, depth + 1
+            waiting.append((split, middle, end, depth))
+            end = middle
+        leaves.append(depth + _avg_path(end - start))
+        if not waiting:
+            break
+        split, start, end, depth = waiting.pop()
+        splits.append(split)
+    rng.bit_generator.state = before
+    rng.random(used)
+    return splits, leaves
 
 
 def _forest_group(contamination: float, anomaly_days: int, trees: int):
@@ -154,21 +170,24 @@ def _forest_group(contamination: float, anomaly_days: int, trees: int):
     Days without activity, or with a single item, are never flagged, so a series whose recent
     days are all of that kind needs no forest.
     """
-    def flagged(repo_id: int, metric: str, days: pd.Series, v: np.ndarray) -> pd.DataFrame:
+    nothing = pd.DataFrame({"repo_id": [0], "metric": "", "day": date.min, "value": 0, "score": 0.0}).iloc[:0]
+
+    def flagged(repo_id: int, metric: str, days: pd.Series, v: np.ndarray) -> pd.DataFrame | None:
         recent = np.zeros(len(v), dtype=bool)
         recent[-anomaly_days:] = True
         recent &= (v != 0) & (v != 1)
-        scores = np.zeros(len(v))
-        if recent.any():
-            scores = isolation_scores(v, trees=trees, seed=zlib.crc32(f"{repo_id}/{metric}".encode()))
-            recent &= scores > np.percentile(scores, 100.0 * (1.0 - contamination))
+        if not recent.any():
+            return None
+        scores = isolation_scores(v, trees=trees, seed=zlib.crc32(f"{repo_id}/{metric}".encode()))
+        recent &= scores > np.percentile(scores, 100.0 * (1.0 - contamination))
         return pd.DataFrame({"repo_id": repo_id, "metric": metric, "day": days[recent], "value": v[recent], "score": scores[recent]})
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day")
+        pdf = pdf.iloc[np.argsort(pdf["day"].to_numpy().astype("datetime64[D]"), kind="stable")]
         series = {pdf["metric"].iloc[0]: "value"} if "metric" in pdf else {m: m for m in METRICS}
-        return pd.concat([flagged(int(pdf["repo_id"].iloc[0]), metric, pdf["day"], pdf[column].to_numpy())
-                          for metric, column in series.items()])
+        found = [flagged(int(pdf["repo_id"].iloc[0]), metric, pdf["day"], pdf[column].to_numpy()) for metric, column in series.items()]
+        found = [days for days in found if days is not None]
+        return pd.concat(found) if found else nothing
     return fit
 
 

@@ -52,6 +52,26 @@ def test_forests_of_a_repository_equal_those_of_its_series():
     assert len(single) and fit(matrix).equals(single)
 
 
+def test_a_tree_draws_its_numbers_at_once():
+    class Generator:
+        calls = 0
+
+        def __init__(self):
+            self.bit_generator = np.random.PCG64(5)
+            self.numbers = np.random.Generator(self.bit_generator)
+
+        def random(self, size):
+            self.calls += 1
+            return self.numbers.random(size)
+
+    rng, single = Generator(), np.random.default_rng(5)
+    splits, leaves = insights._grow(np.arange(256.0), 8, rng)
+    assert rng.calls == 2 and len(leaves) == len(splits) + 1 > 50 and splits == sorted(splits)
+    assert single.uniform(0, 255) in splits
+    single.random(len(splits) - 1)
+    assert rng.numbers.random() == single.random()
+
+
 def test_pairs_of_repositories_are_not_shuffled_one_by_one(spark, sf_tiny):
     plan = _plan(activity.shared_contributors(spark, sf_tiny))
     assert "hashpartitioning(_one" in plan and "hashpartitioning(repo_id#" not in plan.split("explode")[0].split("_two")[-1]
