@@ -94,3 +94,8 @@ def test_vectors_hold_values_at_their_places(spark):
     weights = spark.createDataFrame([(1, 2, 0.5), (1, 0, 1.5)], "repo_id long, idx int, w double")
     got = {r.repo_id: r.vector for r in text._repo_vectors(comments, weights, 4).collect()}
     assert got == {1: [1.5, 0.0, 0.5, 0.0], 2: [0.0] * 4}
+
+
+def test_messages_are_cleaned_in_one_pass(spark, sf_tiny):
+    plan = _plan(text.clean_messages(spark, sf_tiny))
+    assert plan.count("ArrowEvalPython") == 1 and "regexp_replace" not in plan and "lambda" not in plan
