@@ -99,3 +99,22 @@ def test_vectors_hold_values_at_their_places(spark):
 def test_messages_are_cleaned_in_one_pass(spark, sf_tiny):
     plan = _plan(text.clean_messages(spark, sf_tiny))
     assert plan.count("ArrowEvalPython") == 1 and "regexp_replace" not in plan and "lambda" not in plan
+
+
+def test_vocabulary_equals_the_most_frequent_plain_counts(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    counts = text.repo_term_counts(t).filter("term is not null").cache()
+    comments = text._comments(t)
+    n = comments.select("repo_id").distinct().count()
+    terms = counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total"))
+    for size in (30, 1000):
+        want = terms.filter(F.col("df").between(0.3 * n, 0.9 * n)).orderBy(F.desc("total"), "term").limit(size).collect()
+        vocab = text.repo_vocabulary(comments, 0.3, 0.9, size)
+        assert [(r.term, r.df, r.total) for r in vocab.orderBy("idx").collect()] == [tuple(r) for r in want]
+
+
+def test_longer_terms_are_counted_without_their_texts(spark, sf_tiny):
+    comments = text._comments(Tables(spark, sf_tiny))
+    vocab = text.repo_vocabulary(comments, 0.3)
+    plan = _plan(text._vocabulary_counts(comments, vocab))
+    assert "MapInArrow" in plan and "Generate explode" not in plan
