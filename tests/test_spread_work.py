@@ -118,3 +118,11 @@ def test_longer_terms_are_counted_without_their_texts(spark, sf_tiny):
     vocab = text.repo_vocabulary(comments, 0.3)
     plan = _plan(text._vocabulary_counts(comments, vocab))
     assert "MapInArrow" in plan and "Generate explode" not in plan
+
+
+def test_repositories_are_clustered_by_the_plain_counts_of_their_terms(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    comments = text._comments(t)
+    vocab = text.repo_vocabulary(comments, 0.3, max_features=50).cache()
+    want = text.repo_term_counts(t).join(vocab, "term").select("repo_id", "idx", "idf", "tf")
+    assert sorted(map(tuple, text._vocabulary_counts(comments, vocab).collect())) == sorted(map(tuple, want.collect())) != []
