@@ -126,3 +126,22 @@ def test_repositories_are_clustered_by_the_plain_counts_of_their_terms(spark, sf
     vocab = text.repo_vocabulary(comments, 0.3, max_features=50).cache()
     want = text.repo_term_counts(t).join(vocab, "term").select("repo_id", "idx", "idf", "tf")
     assert sorted(map(tuple, text._vocabulary_counts(comments, vocab).collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_comments_of_a_repository_are_counted_in_one_row(spark, sf_tiny):
+    comments = text._comments(Tables(spark, sf_tiny))
+    assert comments.count() == comments.select("repo_id").distinct().count() == comments.filter("whole").count()
+
+
+def test_terms_of_repositories_with_several_rows_equal_plain_counts(spark, sf_tiny, monkeypatch):
+    t = Tables(spark, sf_tiny)
+    sizes = sorted(r["count"] for r in t.messages.groupBy("repo_id").count().collect())
+    monkeypatch.setattr(text, "ROW_COMMENTS", sizes[len(sizes) // 2])
+    comments = text._comments(t).cache()
+    assert 0 < comments.filter("whole").count() < comments.select("repo_id").distinct().count() < comments.count()
+    counts = text.repo_term_counts(t).filter("term is not null").cache()
+    want = counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total")).filter("df >= 4")
+    assert sorted(map(tuple, text._frequent_terms(comments, 4, 4).collect())) == sorted(map(tuple, want.collect()))
+    vocab = text.repo_vocabulary(comments, 0.3, max_features=50).cache()
+    want = counts.join(vocab, "term").select("repo_id", "idx", "idf", "tf")
+    assert sorted(map(tuple, text._vocabulary_counts(comments, vocab).collect())) == sorted(map(tuple, want.collect())) != []
